@@ -47,3 +47,14 @@ def parse_week_label(label: Column | str, sep: str) -> tuple[Column, Column]:
     year = F.split_part(c, F.lit(sep), F.lit(1)).try_cast("int")
     week = F.split_part(c, F.lit(sep), F.lit(2)).try_cast("int")
     return year, week
+
+
+def assign_period(date: Column | str, breaks: list, labels: list[str]) -> Column:
+    """Label of the interval [breaks[i], breaks[i+1]) holding ``date``;
+    NULL outside all intervals."""
+    d = _col(date)
+    out = None
+    for lo, hi, label in zip(breaks[:-1], breaks[1:], labels):
+        cond = (d >= F.lit(lo)) & (d < F.lit(hi))
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out

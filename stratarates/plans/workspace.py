@@ -63,14 +63,22 @@ class Workspace:
         partition_by: list[str] | None = None,
     ) -> DataFrame:
         """Return product ``name``, writing ``build()`` on first use."""
-        if name not in self._tables:
+
+        def make(path: str) -> DataFrame:
             df = build()
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
-            back = self.spark.read.schema(df.schema).parquet(self.path(name))
-            self._tables[name] = back.select(*df.columns)
+            writer.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+        return self.product(name, make)
+
+    def product(self, name: str, make: Callable[[str], DataFrame]) -> DataFrame:
+        """Return product ``name``; on first use ``make(path)`` writes it to
+        its folder and returns the DataFrame that reads it back."""
+        if name not in self._tables:
+            self._tables[name] = make(self.path(name))
         return self._tables[name]
 
     def row_count(self, name: str) -> int:

@@ -1,0 +1,57 @@
+"""Week-partitioned tables that streaming batches update in place.
+
+A micro-batch touches a few ISO weeks.  It reads only those weeks' partitions
+of the stored table, computes their new content into a staging folder of its
+own (named by batch id), and then replaces exactly those partitions with
+dynamic partition overwrite.  Every step is a deterministic function of the
+stored state and the batch, and the merges are idempotent, so a batch that is
+replayed after a failure leaves the same table.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class WeekTable:
+    """A Parquet table partitioned by ``week_start``."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        self.spark = spark
+        self.path = f"{root}/{name}"
+        self.staging = f"{root}/_staging/{name}"
+        self.schema = schema
+        self.written = False
+
+    def read(self, weeks: list[dt.date] | None = None) -> DataFrame:
+        """The stored rows, only of ``weeks`` when given (partition pruning)."""
+        if not self.written:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        if weeks is not None:
+            df = df.filter(F.col("week_start").isin(weeks))
+        columns = [f.strip().split(" ")[0] for f in self.schema.split(",")]
+        return df.select(*columns)
+
+    def replace_weeks(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the partitions of the weeks present in ``rows``.  The rows are
+        staged first, because a table cannot be overwritten while it is read."""
+        stage = f"{self.staging}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(stage)
+        staged = self.spark.read.schema(rows.schema).parquet(stage)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("week_start")
+            .parquet(self.path)
+        )
+        self.written = True
+
+
+def touched_weeks(rows: DataFrame, week_col: str = "week_start") -> list[dt.date]:
+    """Distinct week starts in a batch.  The list is bounded by the calendar
+    (one entry per ISO week), not by the number of rows."""
+    return [r[0] for r in rows.select(week_col).distinct().collect()]
