@@ -1,7 +1,7 @@
 -- uses:
 SELECT page_id, url, CAST(table_no AS INTEGER) AS table_no, CAST(row_no AS INTEGER) AS row_no,
        CAST(col_no AS INTEGER) AS col_no,
-       lower(regexp_extract(cell, '^<(t[hd])', 1)) = 'th' AS is_header,
+       lower(regexp_extract(cell, '(?i)^<(t[hd])', 1)) = 'th' AS is_header,
        regexp_replace(
          replace(replace(replace(replace(replace(
            regexp_replace(cell, '(?s)<[^>]*>', '', 'g'),

@@ -63,6 +63,6 @@ def extract_html_cells(pages: DataFrame) -> DataFrame:
         (F.col("t_pos") + 1).cast("int").alias("table_no"),
         (F.col("r_pos") + 1).cast("int").alias("row_no"),
         (F.col("c_pos") + 1).cast("int").alias("col_no"),
-        (F.lower(F.regexp_extract("cell_html", r"^<(t[hd])", 1)) == "th").alias("is_header"),
+        (F.lower(F.regexp_extract("cell_html", r"(?i)^<(t[hd])", 1)) == "th").alias("is_header"),
         cell_text(F.col("cell_html")).alias("text"),
     )
