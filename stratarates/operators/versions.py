@@ -65,21 +65,20 @@ def collapse_versions(valid: DataFrame) -> DataFrame:
 
 def key_versions(valid: DataFrame) -> DataFrame:
     """Per key: the latest version's counts and time, the number of distinct
-    publication times, and the first version's time and case count."""
+    publication times, and the first version's time and case count.
+
+    After ``collapse_versions`` each (key, published_at) is unique, so
+    ``max_by``/``min_by`` on the publication time pick whole versions; their
+    buffers are fixed-width, which keeps the aggregate hash-based.
+    """
     versions = collapse_versions(valid)
-    latest = F.max(F.struct("published_at", *COUNTS))
-    first = F.min(F.struct("published_at", "num_cases"))
+    pub = F.col("published_at")
     return versions.groupBy(*KEY).agg(
-        latest.alias("latest"),
+        *[F.max_by(c, pub).alias(c) for c in COUNTS],
+        F.max(pub).alias("published_at"),
         F.count(F.lit(1)).cast("int").alias("versions"),
-        first.alias("first"),
-    ).select(
-        *KEY,
-        *[F.col(f"latest.{c}").alias(c) for c in COUNTS],
-        F.col("latest.published_at").alias("published_at"),
-        "versions",
-        F.col("first.published_at").alias("first_published"),
-        F.col("first.num_cases").alias("first_num_cases"),
+        F.min(pub).alias("first_published"),
+        F.min_by("num_cases", pub).alias("first_num_cases"),
     )
 
 

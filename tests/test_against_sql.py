@@ -69,3 +69,26 @@ CASES = [
 def test_matches_reference_sql(spark, small_dir, job, stage):
     ok, msg = compare(job(spark, small_dir), small_dir, reference_sql(stage))
     assert ok, msg
+
+
+DOWNSTREAM = [c for c in CASES if c[0].__module__.endswith(("reports", "fatality", "panel", "surveillance"))]
+
+
+@pytest.fixture(scope="module")
+def filled_dir(small_dir, tmp_path_factory):
+    from tests.filled_tables import write_filled_copy
+
+    return write_filled_copy(small_dir, str(tmp_path_factory.mktemp("filled")))
+
+
+@pytest.mark.parametrize("job,stage", DOWNSTREAM, ids=[c[0].__name__ for c in DOWNSTREAM])
+def test_matches_reference_sql_on_complete_counts(spark, filled_dir, job, stage):
+    df = job(spark, filled_dir)
+    ok, msg = compare(df, filled_dir, reference_sql(stage))
+    assert ok, msg
+
+
+def test_complete_counts_fill_the_reports(spark, filled_dir):
+    assert reports.correlation_table(spark, filled_dir).count() > 0
+    assert reports.sex_ratio_weekly(spark, filled_dir).count() > 0
+    assert fatality.case_fatality_by_stratum(spark, filled_dir).count() > 0
