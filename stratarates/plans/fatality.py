@@ -79,3 +79,31 @@ def case_fatality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.of(spark, source_dir)
     cfr = fatality_by_stratum(stratum_cumulative(panel_table(ws)))
     return fatality_summary(cfr, region_population_table(ws))
+
+
+# Factor applied to fatality in the scenario check.
+SCENARIO_FACTOR = 2.0
+
+
+def scenario_rows(cfr: DataFrame, factor: float = SCENARIO_FACTOR) -> DataFrame:
+    """Female rows kept, and copied as male rows with deaths and fatality
+    multiplied by ``factor``."""
+    female = cfr.filter(F.col("sex") == "female")
+    male = female.select(
+        "region_code",
+        F.lit("male").alias("sex"),
+        "age",
+        "cum_cases",
+        (F.col("cum_deaths") * factor).alias("cum_deaths"),
+        (F.col("cfr") * factor).alias("cfr"),
+        "sex_ratio",
+    )
+    return female.unionByName(male)
+
+
+def case_fatality_scenario(spark: SparkSession, source_dir: str, factor: float = SCENARIO_FACTOR) -> DataFrame:
+    """The fatality summary on a scenario where males have ``factor`` times the
+    female fatality in every stratum: all male/female ratios equal ``factor``."""
+    ws = Workspace.of(spark, source_dir)
+    cfr = fatality_by_stratum(stratum_cumulative(panel_table(ws)))
+    return fatality_summary(scenario_rows(cfr, factor), region_population_table(ws))

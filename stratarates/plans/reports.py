@@ -188,9 +188,9 @@ def annualized_weekly_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot(cumulative: DataFrame, as_of: dt.date = SNAPSHOT_DATE) -> DataFrame:
     """Cumulative rates on ``as_of`` per 1,000 and per year of the series span
     (first to last week start of the whole table)."""
-    first = cumulative.select(F.min("week_start")).scalar()
-    last = cumulative.select(F.max("week_start")).scalar()
-    years = F.datediff(last, first) / DAYS_PER_YEAR
+    years = cumulative.select(
+        F.datediff(F.max("week_start"), F.min("week_start")) / DAYS_PER_YEAR
+    ).scalar()
     on_date = cumulative.filter(F.col("week_start") == F.lit(as_of))
     return on_date.select(
         "region_code",
@@ -381,3 +381,49 @@ def capped_sex_ratio(spark: SparkSession, source_dir: str, cap: float = 2.0) ->
         "age",
         F.when(r > cap, F.lit(float(cap))).otherwise(r).alias("ratio"),
     )
+
+
+# Quartiles reported by the pair profile.
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+
+
+def measure_pair_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region, the summaries behind a scatter matrix of the weekly
+    standardized measures (per 100,000): for each pair of measures the
+    pairwise-complete Pearson r and the number of weeks with both values, and
+    for each measure its quartiles and number of weeks.
+
+    One aggregate per region computes all of them; the quartiles are exact
+    (linear interpolation) over a region's weeks, a group bounded by the
+    calendar.
+    """
+    mx = matrix(weekly_standardized(_panel(spark, source_dir)))
+    pairs = [(a, b) for i, a in enumerate(MEASURE_ORDER) for b in MEASURE_ORDER[i + 1:]]
+    aggs = []
+    stats = []
+    for a, b in pairs:
+        aggs += [
+            pearson(a, b).alias(f"{a}__{b}__r"),
+            F.count(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), 1)).cast("double").alias(f"{a}__{b}__n"),
+        ]
+        stats += [("pair", a, b, "r", f"{a}__{b}__r"), ("pair", a, b, "weeks", f"{a}__{b}__n")]
+    for m in MEASURE_ORDER:
+        for name, q in QUARTILES.items():
+            aggs.append(F.percentile(m, F.lit(q)).alias(f"{m}__{name}"))
+            stats.append(("measure", m, None, name, f"{m}__{name}"))
+        aggs.append(F.count(m).cast("double").alias(f"{m}__n"))
+        stats.append(("measure", m, None, "weeks", f"{m}__n"))
+    per_region = mx.groupBy("region_code").agg(*aggs)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(kind).alias("kind"),
+                F.lit(m1).alias("measure_1"),
+                F.lit(m2).cast("string").alias("measure_2"),
+                F.lit(stat).alias("stat"),
+                F.col(col).cast("double").alias("value"),
+            )
+            for kind, m1, m2, stat, col in stats
+        ]
+    )
+    return per_region.select("region_code", F.inline(cells))
