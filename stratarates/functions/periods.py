@@ -64,4 +64,4 @@ def parse_dates(c: Column | str, formats: list[str]) -> Column:
     """First of ``formats`` that parses the text as a date; NULL if none does.
     Use one-letter fields (``d/M/yyyy``) to accept unpadded days and months."""
     x = _col(c)
-    return F.coalesce(*[F.try_to_date(x, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(x, f) for f in formats])
