@@ -42,6 +42,7 @@ class Workspace:
         self.root = f"{shared_folder(spark)}/stratarates-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
         self._rows: dict[str, int] = {}
+        self._building = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "Workspace":
@@ -77,12 +78,14 @@ class Workspace:
     def product(self, name: str, make: Callable[[str], DataFrame]) -> DataFrame:
         """Return product ``name``; on first use ``make(path)`` writes it to
         its folder and returns the DataFrame that reads it back."""
-        if name not in self._tables:
-            self._tables[name] = make(self.path(name))
-        return self._tables[name]
+        with self._building:
+            if name not in self._tables:
+                self._tables[name] = make(self.path(name))
+            return self._tables[name]
 
     def row_count(self, name: str) -> int:
         """Exact row count of a stored product (a metadata-cheap Parquet count)."""
-        if name not in self._rows:
-            self._rows[name] = self._tables[name].count()
-        return self._rows[name]
+        with self._building:
+            if name not in self._rows:
+                self._rows[name] = self._tables[name].count()
+            return self._rows[name]

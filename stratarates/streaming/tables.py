@@ -12,10 +12,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 class WeekTable:
     """A Parquet table partitioned by ``week_start``."""
 
@@ -24,7 +34,7 @@ class WeekTable:
         self.path = f"{root}/{name}"
         self.staging = f"{root}/_staging/{name}"
         self.schema = schema
-        self.written = False
+        self.written = table_exists(spark, self.path)
 
     def read(self, weeks: list[dt.date] | None = None) -> DataFrame:
         """The stored rows, only of ``weeks`` when given (partition pruning)."""

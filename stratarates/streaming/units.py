@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratarates.plans.workspace import Workspace
+from stratarates.streaming.tables import table_exists
 from stratarates.streaming.weekly import daily_stream
 
 UNIT_BUCKETS = 64
@@ -38,7 +39,7 @@ def stream_new_units_alert(spark: SparkSession, source_dir: str, checkpoint: str
     root = checkpoint or ws.path("stream_new_units_alert")
     table = f"{root}/units"
     alerts = f"{root}/alerts"
-    written = {"units": False}
+    written = {"units": table_exists(spark, table)}
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.withColumn("bucket", F.pmod(F.hash("unit_id"), F.lit(UNIT_BUCKETS)).cast("int"))
