@@ -100,7 +100,6 @@ def merge_current(current: DataFrame, batch_valid: DataFrame) -> DataFrame:
         *KEY,
         F.struct(*[F.col(c) for c in COUNTS]).alias("n_counts"),
         F.col("published_at").alias("n_pub"),
-        F.col("versions").alias("n_versions"),
     )
     # Per key, the batch's rows at the stored time and after it.
     collapsed = collapse_versions(batch_valid)
