@@ -52,15 +52,11 @@ def collapse_versions(valid: DataFrame) -> DataFrame:
     """One row per (key, published_at): copies and same-time rows merged by
     taking each count's largest non-NULL value.
 
-    The rows are hash-partitioned on the key once; this aggregate and any later
-    per-key aggregate reuse that partitioning, so the step costs one shuffle.
-    Keys are fine-grained, so no single key concentrates the data.
+    The aggregate combines rows map-side before its shuffle, so a group of
+    exact re-sends, however large, leaves each map task as a single row and
+    never lands whole in one reduce task.
     """
-    return (
-        valid.repartition(*KEY)
-        .groupBy(*KEY, "published_at")
-        .agg(*[F.max(c).alias(c) for c in COUNTS])
-    )
+    return valid.groupBy(*KEY, "published_at").agg(*[F.max(c).alias(c) for c in COUNTS])
 
 
 def key_versions(valid: DataFrame) -> DataFrame:
@@ -69,7 +65,9 @@ def key_versions(valid: DataFrame) -> DataFrame:
 
     After ``collapse_versions`` each (key, published_at) is unique, so
     ``max_by``/``min_by`` on the publication time pick whole versions; their
-    buffers are fixed-width, which keeps the aggregate hash-based.
+    buffers are fixed-width, which keeps the aggregate hash-based and lets it
+    combine a key's versions map-side too, so a key revised many times does
+    not concentrate in one task either.
     """
     versions = collapse_versions(valid)
     pub = F.col("published_at")

@@ -20,10 +20,16 @@ def test_cascade_shuffles_once(spark, small_dir):
     assert plan.count("Exchange") == 1, plan
 
 
-def test_version_selection_shuffles_once(spark, small_dir):
+def test_version_selection_combines_before_every_shuffle(spark, small_dir):
+    """Copies and versions of a key are combined map-side, so a hot group of
+    re-sends never reaches one reduce task whole."""
     valid, _ = split_valid(read_source(spark, small_dir, "daily_counts"))
-    plan = _plan(key_versions(valid))
-    assert plan.count("Exchange") == 1, plan
+    lines = _plan(key_versions(valid)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange " in line]
+    assert len(exchanges) == 2, lines
+    for i in exchanges:
+        below = lines[i + 1]
+        assert "HashAggregate" in below and "partial_" in below, lines
 
 
 def test_panel_reads_prune_partitions_and_columns(spark, small_dir):

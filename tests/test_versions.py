@@ -71,3 +71,34 @@ def test_merge_matches_single_pass_and_is_idempotent(spark):
 
 def test_declared_schema_matches_rows():
     assert SCHEMAS["daily_counts"].count(",") == 9
+
+
+def _brute_force_current(rows):
+    """Latest version per key, ties merged count by count, in plain Python."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(tuple(r[:5]), []).append(r)
+    out = {}
+    for key, rs in by_key.items():
+        latest = max(r[9] for r in rs)
+        tied = [r for r in rs if r[9] == latest]
+        counts = []
+        for i in range(5, 9):
+            known = [r[i] for r in tied if r[i] is not None]
+            counts.append(max(known) if known else None)
+        out[key] = (*counts, latest, len({r[9] for r in rs}))
+    return out
+
+
+def test_hot_group_of_copies_spread_over_partitions(spark):
+    # One key re-sent thousands of times beside ordinary keys; the copies sit
+    # in every input partition, as they would when a source floods a feed.
+    hot = [(7, "HQ", "M", "30-39", D, 2, 1, 0, 0, ts(3))] * 3000
+    hot += [(7, "HQ", "M", "30-39", D, 5, None, 0, 0, ts(8))] * 1500
+    hot += [(7, "HQ", "M", "30-39", D, 3, 2, None, 0, ts(8))] * 1500
+    rows = hot + [r for r in ROWS if r[1] is not None and r[2] in ("H", "M", "NC") and r[3] in ("0-9", "80+", "NC") and (r[5] is None or r[5] >= 0)]
+    df = _daily(spark, rows).repartition(8)
+    valid, _ = split_valid(df)
+    got = {tuple(r[:5]): tuple(r[5:]) for r in current_rows(valid).collect()}
+    assert got == _brute_force_current(rows)
+    assert got[(7, "HQ", "M", "30-39", D)] == (5, 2, 0, 0, ts(8), 2)
