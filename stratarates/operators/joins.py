@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast once its size is proven: at most
+    ``max_rows + 1`` rows are counted, and beyond the limit ``dim`` is returned
+    unmarked, so Spark picks a shuffled join from its own estimate.
+
+    Meant for lookup tables that are small by construction (one row per
+    region, week or stratum); the count makes that bound a checked fact
+    rather than an assumption about the data.
+    """
+    rows = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
+
+
 def lookup_join(
     fact: DataFrame,
     dim: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stratarates.functions.numeric import ratio, strict_mean, strict_sum
 from stratarates.functions.periods import monday_of_iso_week, parse_week_label
 from stratarates.functions.text import leading_int, parse_grouped_number, rtrim_space
-from stratarates.operators.joins import lookup_join
+from stratarates.operators.joins import lookup_join, small_side
 from stratarates.operators.rescale import rescale_to_total, split_total_by_sex
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.population import EXCLUDED_REGIONS, region_population_table
@@ -94,7 +94,7 @@ def history_cells(raw: DataFrame, regions: DataFrame) -> DataFrame:
         & F.col("sex").isNotNull()
     )
     codes = regions.select("nuts_code", "region_code").filter(~F.col("region_code").isin(EXCLUDED_REGIONS))
-    joined = parsed.join(F.broadcast(codes), "nuts_code", "inner")
+    joined = parsed.join(small_side(codes), "nuts_code", "inner")
     return _sum_cells(joined)
 
 

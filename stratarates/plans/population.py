@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratarates.functions.numeric import age_band, ratio, strict_sum
 from stratarates.functions.text import leading_int, parse_grouped_number
-from stratarates.operators.joins import lookup_join
+from stratarates.operators.joins import lookup_join, small_side
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
@@ -108,7 +108,7 @@ def standard_weights(region_pop: DataFrame) -> DataFrame:
     """
     cells = region_pop.groupBy("grid", "sex", "age_band").agg(F.sum("population").alias("pop"))
     totals = cells.groupBy("grid").agg(F.sum("pop").alias("grid_pop"))
-    return cells.join(F.broadcast(totals), "grid").select(
+    return cells.join(small_side(totals), "grid").select(
         "grid", "sex", "age_band", ratio("pop", "grid_pop").alias("weight")
     )
 

@@ -17,6 +17,7 @@ from stratarates.functions.numeric import ratio, strict_sum
 from stratarates.functions.periods import assign_period, iso_week, iso_year
 from stratarates.functions.text import trim_space
 from stratarates.operators.correlate import pearson
+from stratarates.operators.joins import small_side
 from stratarates.operators.ranking import average_rank, relative_to_max
 from stratarates.operators.standardize import running_total, standardized, standardized_within
 from stratarates.plans.panel import panel_table
@@ -57,7 +58,7 @@ def _until(panel: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def _region_names(spark: SparkSession, source_dir: str) -> DataFrame:
     regions = read_source(spark, source_dir, "regions")
-    return F.broadcast(regions.select("region_code", trim_space("region_name").alias("region_name")))
+    return small_side(regions.select("region_code", trim_space("region_name").alias("region_name")))
 
 
 def weekly_standardized(panel: DataFrame, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:
@@ -274,7 +275,7 @@ def cumulative_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date =
         .alias("region_order"),
     )
     return (
-        snap.join(F.broadcast(ordered), "region_code", "left")
+        snap.join(small_side(ordered), "region_code", "left")
         .join(_region_names(spark, source_dir), "region_code", "left")
         .select(
             "region_code",
@@ -299,8 +300,8 @@ def regional_series(
     )
     marked = highlight if highlight is not None else [REFERENCE_REGION]
     return (
-        st.join(F.broadcast(tops), "measure")
-        .join(F.broadcast(order), "region_code")
+        st.join(small_side(tops), "measure")
+        .join(small_side(order), "region_code")
         .join(_region_names(spark, source_dir), "region_code", "left")
         .select(
             "region_code",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratarates.functions.numeric import ratio, strict_sum
 from stratarates.functions.periods import iso_week, iso_year, week_monday
 from stratarates.functions.text import leading_int
-from stratarates.operators.joins import lookup_join
+from stratarates.operators.joins import lookup_join, small_side
 from stratarates.operators.redistribute import share_unknown
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.ingest import current_table
@@ -154,8 +154,8 @@ def surveillance_rates(
     )
     joined = (
         lookup_join(counts, pop, ["region_code", "sex", "age"], dim_rows=pop_rows)
-        .join(F.broadcast(w_nat), ["sex", "age"], "left")
-        .join(F.broadcast(w_ref), ["sex", "age"], "left")
+        .join(small_side(w_nat), ["sex", "age"], "left")
+        .join(small_side(w_ref), ["sex", "age"], "left")
     )
     return joined.select(
         "iso_year",
@@ -287,7 +287,7 @@ def area_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     rated = (
         lookup_join(counts, numbers, ["area"], how="inner", dim_rows=ws.row_count("crosswalk"))
         .join(pop, ["area_no", "sex", "age"], "left")
-        .join(F.broadcast(weights), ["sex", "age"], "left")
+        .join(small_side(weights), ["sex", "age"], "left")
         .withColumn("rate", ratio("value", "population"))
     )
     return rated.groupBy("area", "measure", "week_start").agg(

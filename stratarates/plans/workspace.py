@@ -77,10 +77,15 @@ class Workspace:
 
     def product(self, name: str, make: Callable[[str], DataFrame]) -> DataFrame:
         """Return product ``name``; on first use ``make(path)`` writes it to
-        its folder and returns the DataFrame that reads it back."""
+        a new folder and returns the DataFrame that reads it back.
+
+        Each attempt gets a folder of its own under the product's folder, so
+        when a write fails part-way (a stage that ran out of retries, a
+        cancelled job) the next call writes afresh instead of colliding with
+        the partial output, which is left untouched."""
         with self._building:
             if name not in self._tables:
-                self._tables[name] = make(self.path(name))
+                self._tables[name] = make(f"{self.path(name)}/{uuid.uuid4().hex[:12]}")
             return self._tables[name]
 
     def row_count(self, name: str) -> int:
