@@ -26,6 +26,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+# Tasks that write one week's rows: each week is spread over this many
+# tasks by a hash of the row, so a week holding a large share of the rows is
+# not written by one task, and a week gets at most this many files.
+WRITERS_PER_WEEK = 4
+
+
 class WeekTable:
     """A Parquet table partitioned by ``week_start``."""
 
@@ -48,12 +54,16 @@ class WeekTable:
 
     def replace_weeks(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the partitions of the weeks present in ``rows``.  The rows are
-        staged first, because a table cannot be overwritten while it is read."""
+        staged first, because a table cannot be overwritten while it is read,
+        then shuffled by week and a hash of the row so that each week is
+        written by a few tasks as a few files."""
         stage = f"{self.staging}/batch={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.schema(rows.schema).parquet(stage)
+        spread = F.pmod(F.xxhash64(*staged.columns), F.lit(WRITERS_PER_WEEK))
         (
-            staged.write.mode("overwrite")
+            staged.repartition("week_start", spread)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("week_start")
             .parquet(self.path)
