@@ -96,7 +96,13 @@ def crosswalk(cells: DataFrame, pages: DataFrame) -> DataFrame:
         _int("CAREA").alias("area_no"),
         _int("CODREG").alias("region_no"),
     )
-    joined = area_region.join(area_number, "area_code").join(number_region, "area_no")
+    # Each list is made distinct before the joins, so a code repeated in a
+    # list (a page listing an area twice) is not multiplied into all pairs.
+    joined = (
+        area_region.distinct()
+        .join(area_number.distinct(), "area_code")
+        .join(number_region.distinct(), "area_no")
+    )
     return (
         joined.select("area_code", "area_no", "region_code", "region_no")
         .filter(

@@ -284,9 +284,10 @@ def area_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     weights = national_standard_table(ws).filter(F.col("grid") == "10y").select(
         "sex", F.col("age_band").alias("age"), F.col("weight").alias("w")
     )
+    # The area population's stored row count bounds its 10-year-grid part.
+    with_numbers = lookup_join(counts, numbers, ["area"], how="inner", dim_rows=ws.row_count("crosswalk"))
     rated = (
-        lookup_join(counts, numbers, ["area"], how="inner", dim_rows=ws.row_count("crosswalk"))
-        .join(pop, ["area_no", "sex", "age"], "left")
+        lookup_join(with_numbers, pop, ["area_no", "sex", "age"], dim_rows=ws.row_count("area_population"))
         .join(small_side(weights), ["sex", "age"], "left")
         .withColumn("rate", ratio("value", "population"))
     )
