@@ -92,3 +92,20 @@ def test_complete_counts_fill_the_reports(spark, filled_dir):
     assert reports.correlation_table(spark, filled_dir).count() > 0
     assert reports.sex_ratio_weekly(spark, filled_dir).count() > 0
     assert fatality.case_fatality_by_stratum(spark, filled_dir).count() > 0
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    """Tables with NULLs, repeated rows and repeated keys beside the scale folders."""
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.mark.parametrize("job,stage", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_tables(spark, odd_dir, job, stage):
+    ok, msg = compare(job(spark, odd_dir), odd_dir, reference_sql(stage))
+    assert ok, msg
