@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from stratarates.functions.numeric import ratio, strict_mean, strict_sum
 from stratarates.functions.periods import monday_of_iso_week, parse_week_label
@@ -205,6 +206,49 @@ def excess_deaths(spark: SparkSession, source_dir: str) -> DataFrame:
     return excess_table(Workspace.of(spark, source_dir))
 
 
+def p_scores(excess_rows: DataFrame) -> DataFrame:
+    """Weekly excess mortality per region as a percentage of the expected
+    (baseline) deaths, summed over sexes and ages, with its running totals.
+
+    A week's deaths and baseline are strict sums, so a week with a missing
+    stratum (ISO week 53 has no baseline) is NULL and the running totals skip
+    it.  The input has at most one row per region, week and stratum, so it
+    is hash-partitioned on the region once and both the weekly sums and the
+    running totals (one row per week) reuse that partitioning.
+    """
+    weekly = (
+        excess_rows.repartition("region_code")
+        .groupBy("region_code", "iso_year", "iso_week", "week_start")
+        .agg(
+            strict_sum("deaths").cast("double").alias("deaths"),
+            strict_sum("baseline").cast("double").alias("baseline"),
+        )
+    )
+    excess = F.col("deaths") - F.col("baseline")
+    to_date = W.partitionBy("region_code").orderBy("week_start").rowsBetween(W.unboundedPreceding, W.currentRow)
+    cum_excess = F.sum(excess).over(to_date)
+    cum_baseline = F.sum(F.when(excess.isNotNull(), F.col("baseline"))).over(to_date)
+    return weekly.select(
+        "region_code",
+        "iso_year",
+        "iso_week",
+        "week_start",
+        "deaths",
+        "baseline",
+        excess.alias("excess"),
+        (ratio(excess, "baseline") * 100.0).alias("p_score"),
+        cum_excess.alias("cum_excess"),
+        (ratio(cum_excess, cum_baseline) * 100.0).alias("cum_p_score"),
+    )
+
+
+def excess_p_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly and cumulative excess mortality per region, in percent of the
+    seasonal baseline (P-scores), the usual way to compare regions of
+    different size and age structure without population denominators."""
+    return p_scores(excess_table(Workspace.of(spark, source_dir)))
+
+
 def rescale_parts_to_total(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reported all-ages totals against the sum of their bands, and the
     factor the reconciliation applies, for both death exports."""

@@ -36,6 +36,7 @@ CASES = [
     (deaths.rescale_parts_to_total, "rescale_parts_to_total"),
     (deaths.seasonal_baseline, "seasonal_baseline"),
     (deaths.excess_deaths, "excess_deaths"),
+    (deaths.excess_p_scores, "excess_p_scores"),
     (panel.align_to_calendar, "aligned_excess"),
     (panel.build_panel, "panel"),
     (reports.standardized_rate, "standardized_rate"),
