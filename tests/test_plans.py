@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from stratarates.operators.versions import key_versions, split_valid
+from stratarates.plans.deaths import excess_p_scores
+from stratarates.plans.ingest import current_table, daily_counts_as_of
 from stratarates.plans.panel import panel_table
 from stratarates.plans.reports import standardized_rate
-from stratarates.plans.surveillance import redistribution_cascade, weekly_table
+from stratarates.plans.surveillance import redistribution_cascade, weekly_counts, weekly_table
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
 
@@ -43,3 +45,22 @@ def test_panel_reads_prune_partitions_and_columns(spark, small_dir):
 def test_reports_run_without_python(spark, small_dir):
     plan = _plan(standardized_rate(spark, small_dir))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_weekly_rollup_combines_before_its_shuffle(spark, small_dir):
+    """The area holding a large share of the rows is summed map-side first."""
+    lines = _plan(weekly_counts(current_table(Workspace.of(spark, small_dir)))).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange " in line]
+    assert len(exchanges) == 1, lines
+    assert "partial_sum" in lines[exchanges[0] + 1], lines
+
+
+def test_as_of_cutoff_reaches_the_scan(spark, small_dir):
+    plan = _plan(daily_counts_as_of(spark, small_dir))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "LessThanOrEqual(published_at" in scan, scan
+
+
+def test_p_scores_shuffle_once(spark, small_dir):
+    plan = _plan(excess_p_scores(spark, small_dir))
+    assert plan.count("Exchange") == 1, plan
