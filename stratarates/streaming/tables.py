@@ -52,14 +52,17 @@ class WeekTable:
         columns = [f.strip().split(" ")[0] for f in self.schema.split(",")]
         return df.select(*columns)
 
-    def replace_weeks(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the partitions of the weeks present in ``rows``.  The rows are
-        staged first, because a table cannot be overwritten while it is read,
-        then shuffled by week and a hash of the row so that each week is
-        written by a few tasks as a few files."""
-        stage = f"{self.staging}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(rows.schema).parquet(stage)
+    def replace_weeks(self, rows: DataFrame, batch_id: int, reads_self: bool = True) -> None:
+        """Replace the partitions of the weeks present in ``rows``.  When the
+        rows are computed from this table they are staged first, because a
+        table cannot be overwritten while it is read.  They are then shuffled
+        by week and a hash of the row so that each week is written by a few
+        tasks as a few files."""
+        staged = rows
+        if reads_self and self.written:
+            stage = f"{self.staging}/batch={batch_id}"
+            rows.write.mode("overwrite").parquet(stage)
+            staged = self.spark.read.schema(rows.schema).parquet(stage)
         spread = F.pmod(F.xxhash64(*staged.columns), F.lit(WRITERS_PER_WEEK))
         (
             staged.repartition("week_start", spread)
