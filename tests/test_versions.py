@@ -91,8 +91,9 @@ def _brute_force_current(rows):
 
 
 def test_hot_group_of_copies_spread_over_partitions(spark):
-    # One key re-sent thousands of times beside ordinary keys; the copies sit
-    # in every input partition, as they would when a source floods a feed.
+    # Made-up rows for the test: one key re-sent thousands of times beside
+    # ordinary keys; the copies sit in every input partition, as they would
+    # when a source floods a feed.
     hot = [(7, "HQ", "M", "30-39", D, 2, 1, 0, 0, ts(3))] * 3000
     hot += [(7, "HQ", "M", "30-39", D, 5, None, 0, 0, ts(8))] * 1500
     hot += [(7, "HQ", "M", "30-39", D, 3, 2, None, 0, ts(8))] * 1500
