@@ -97,7 +97,11 @@ def test_hot_group_of_copies_spread_over_partitions(spark):
     hot = [(7, "HQ", "M", "30-39", D, 2, 1, 0, 0, ts(3))] * 3000
     hot += [(7, "HQ", "M", "30-39", D, 5, None, 0, 0, ts(8))] * 1500
     hot += [(7, "HQ", "M", "30-39", D, 3, 2, None, 0, ts(8))] * 1500
-    rows = hot + [r for r in ROWS if r[1] is not None and r[2] in ("H", "M", "NC") and r[3] in ("0-9", "80+", "NC") and (r[5] is None or r[5] >= 0)]
+    valid_rows = [
+        r for r in ROWS
+        if r[1] is not None and r[2] in ("H", "M", "NC") and r[3] in ("0-9", "80+", "NC") and (r[5] is None or r[5] >= 0)
+    ]
+    rows = hot + valid_rows
     df = _daily(spark, rows).repartition(8)
     valid, _ = split_valid(df)
     got = {tuple(r[:5]): tuple(r[5:]) for r in current_rows(valid).collect()}
