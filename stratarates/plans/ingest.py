@@ -185,7 +185,12 @@ def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest counted day and publication per area, and whether it went stale."""
     ws = Workspace.of(spark, source_dir)
     keys = current_table(ws)
-    last_day_overall = _daily(ws).select(F.max("day")).scalar()
+    # The whole table's last day, from the stored products rather than the raw
+    # rows: every valid row's day is in the current table, every invalid row
+    # is in quarantine.
+    last_day_overall = (
+        keys.select("day").unionByName(quarantine_table(ws).select("day")).select(F.max("day")).scalar()
+    )
     return (
         keys.groupBy("area")
         .agg(
