@@ -64,3 +64,24 @@ def test_as_of_cutoff_reaches_the_scan(spark, small_dir):
 def test_p_scores_shuffle_once(spark, small_dir):
     plan = _plan(excess_p_scores(spark, small_dir))
     assert plan.count("Exchange") == 1, plan
+
+
+# Jobs that order regions with a window over their one-row-per-region table.
+PER_REGION_ORDERING = {"cumulative_scorecard", "regional_series"}
+
+
+def test_no_single_partition_step_over_facts(spark, small_dir):
+    """A single-partition exchange may only feed a table-wide aggregate that
+    was combined map-side, or the region ordering of a per-region table."""
+    from tests.test_against_sql import CASES
+
+    for job, _ in CASES:
+        if job.__module__.endswith("streaming.weekly") or job.__module__.endswith("streaming.units"):
+            continue
+        lines = _plan(job(spark, small_dir)).splitlines()
+        for i, line in enumerate(lines):
+            if "SinglePartition" not in line:
+                continue
+            below = lines[i + 1]
+            global_aggregate = "HashAggregate(keys=[]" in below and "partial_" in below
+            assert global_aggregate or job.__name__ in PER_REGION_ORDERING, (job.__name__, below)
