@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from stratarates.llm.tokens import TextEncoder, library_encode
+from stratarates.llm.tokens import worker_encoder
 
 SEGMENT_TOKENS = 1 << 20
 SEGMENT = "part int, first long, n_tokens long, doc_ids array<long>, ends array<long>, codes binary"
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = TextEncoder(library_encode(tokenizer_json)), end_id.to_bytes(4, "little")
+        encode, end = worker_encoder(tokenizer_json), end_id.to_bytes(4, "little")
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, ids, n = [], [], [], 0
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from stratarates.llm.tokens import TextEncoder, library_encode
+from stratarates.llm.tokens import worker_encoder
 
 #: Pieces that one differencing run splits; a run fills about a hundred windows.
 GROUP = 512
@@ -79,7 +79,7 @@ def pack_documents(
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = TextEncoder(library_encode(tokenizer_json), drop_space=True), end_id.to_bytes(4, "little")
+        encode, end = worker_encoder(tokenizer_json, drop_space=True), end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         names = [column.split()[0] for column in PIECES.split(", ")]
         out, waiting = [], []

@@ -9,9 +9,12 @@ when it reaches its size limit, which bounds a worker's memory.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import regex
 
+from stratarates.llm.automaton import byte_alphabet
+
 TABLE_SIZE = 700_000
 #: Marks that every supported vocabulary splits from the letters before them.
 _MARKS = frozenset(".,")
@@ -67,13 +70,32 @@ class TextEncoder:
 
 def library_encode(tokenizer_json: str) -> Callable[[str], Sequence[int]]:
     """``encode`` of a tokenizer file by the tokenizers library, with neither
-    added special tokens nor truncation nor padding."""
+    added special tokens nor truncation nor padding.
+
+    A word of letters only is one unit for every byte-level vocabulary, so it
+    goes straight to the library's merge model.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    model, normalizer = tokenizer.model, tokenizer.normalizer
+    stand_ins = {byte: char for char, byte in byte_alphabet().items()}
+
+    def encode(text: str) -> list[int]:
+        word = normalizer.normalize_str(text) if normalizer else text
+        if word.removeprefix(" ").isalpha():
+            return [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(stand_ins))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@cache
+def worker_encoder(tokenizer_json: str, drop_space: bool = False) -> TextEncoder:
+    """The library's encoder; all tasks of a worker process share its table."""
+    return TextEncoder(library_encode(tokenizer_json), drop_space)
 
 
 def tokenizer_text(path: str) -> str:
