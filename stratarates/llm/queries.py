@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratarates.llm import codec, direct_codes, fingerprints, packing, sharding
+from stratarates.llm import codec, direct_codes, fingerprints, language, packing, quality, sharding
 from stratarates.llm.tables import source
 from stratarates.llm.tokens import tokenizer_text
 from stratarates.plans.workspace import shared_folder
 
 N_SHARDS = 24
 END_ID = 2
+GOOD_SCORE = 0.3
 
 
 def _tokenizer(name: str) -> str:
@@ -21,6 +23,38 @@ def _tokenizer(name: str) -> str:
     return tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def _remainder(parts: int) -> Column:
+    """Splits documents into learning and held-out parts by their id alone."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
+
+
+def language_model(docs: DataFrame) -> language.LanguageFilter:
+    """Languages learned from the documents that are not held out."""
+    return language.learn_languages(docs.where(_remainder(3) != 1))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every text."""
+    docs = source(spark, source_dir, "documents")
+    found = language.language_column("text", language_model(docs)).alias("found")
+    return docs.select("doc_id", (_remainder(3) == 1).alias("held_out"), found).select("doc_id", "held_out", "found.*")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Quality learned from the labelled documents that are not held out."""
+    known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    texts = docs.where(_remainder(5) != 0).select("doc_id", "text")
+    return quality.learn_quality(texts.join(known, "doc_id"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every text, and whether it is good enough to keep."""
+    docs = source(spark, source_dir, "documents")
+    score = quality.quality_column("text", quality_model(docs, source(spark, source_dir, "labels")))
+    scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     docs = source(spark, source_dir, "documents")
