@@ -61,7 +61,7 @@ def line_features(texts: pa.Array) -> Lines:
     own = np.stack(
         [share(_UPPER), share(_DIGIT), share(_MARK), repeats / np.maximum(n_words, 1), length / np.maximum(n_words, 1) / 50], axis=1
     )
-    own = np.minimum(own, 1.0)
+    own = np.sqrt(np.minimum(own, 1.0))  # a few marks in a line already tell much
     before, after = np.zeros_like(own), np.zeros_like(own)
     before[1:], after[:-1] = own[:-1], own[1:]
     before[bounds[:-1]] = after[bounds[1:] - 1] = 0
@@ -72,15 +72,16 @@ def line_features(texts: pa.Array) -> Lines:
 def _running_products(steps: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Products of each chain's 2 x 2 matrices up to every place, scaled.
 
-    Doubling the reach of every product handles chains of any length with a
-    few passes over all lines.
+    The last axis runs over lines.  Doubling the reach of every product
+    handles chains of any length with a few passes over all lines.
     """
     total, reach = steps.copy(), 1
     longest = int(place.max(initial=0))
     while reach <= longest:
         far = np.flatnonzero(place >= reach)
-        merged = total[far - reach] @ total[far]
-        total[far] = merged / merged.sum(axis=(1, 2), keepdims=True)
+        first, second = total[:, :, far - reach], total[:, :, far]
+        merged = first[:, :1] * second[:1] + first[:, 1:] * second[1:]
+        total[:, :, far] = merged / merged.sum(axis=(0, 1))
         reach *= 2
     return total
 
@@ -89,23 +90,24 @@ def marginals(lines: Lines, model: QualityModel) -> tuple[np.ndarray, np.ndarray
     """For every line the probability that it is good, and that it agrees
     with the line before (0 for a first line)."""
     lean = np.clip(lines.features @ model.weights, -30, 30)
-    good = np.stack([np.exp(-lean / 2), np.exp(lean / 2)], axis=1)
-    good /= good.sum(axis=1, keepdims=True)
+    good = np.stack([np.exp(-lean / 2), np.exp(lean / 2)])
+    good /= good.sum(axis=0)
     chain = np.repeat(np.arange(len(lines.bounds) - 1), np.diff(lines.bounds))
     place = np.arange(len(lean)) - lines.bounds[chain]
-    bond = np.array([[np.exp(model.agree), 1.0], [1.0, np.exp(model.agree)]])
-    forward = _running_products(bond * good[:, None, :], place).sum(axis=1)
     left = lines.bounds[1:][chain] - 1 - np.arange(len(lean))  # lines that follow
-    back = _running_products((bond * good[:, None, :]).transpose(0, 2, 1)[::-1], left[::-1])[::-1].sum(axis=1)
+    bond = np.array([[np.exp(model.agree), 1.0], [1.0, np.exp(model.agree)]])[:, :, None]
+    steps = bond * good[None]
+    forward = _running_products(steps, place).sum(axis=0)
+    back = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1], left[::-1])[:, :, ::-1].sum(axis=0)
     backward = np.ones_like(forward)
     more = np.flatnonzero(left > 0)
-    backward[more] = back[more + 1]
+    backward[:, more] = back[:, more + 1]
     both = forward * backward
     later = np.flatnonzero(place > 0)
-    pairs = forward[later - 1][:, :, None] * bond * (good * backward)[later][:, None, :]
+    pairs = forward[:, None, later - 1] * bond * (good * backward)[None, :, later]
     agree = np.zeros(len(lean))
-    agree[later] = (pairs[:, 0, 0] + pairs[:, 1, 1]) / pairs.sum(axis=(1, 2))
-    return both[:, 1] / both.sum(axis=1), agree
+    agree[later] = (pairs[0, 0] + pairs[1, 1]) / pairs.sum(axis=(0, 1))
+    return both[1] / both.sum(axis=0), agree
 
 
 def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
@@ -119,7 +121,7 @@ def score_texts(texts: pa.Array, model: QualityModel) -> np.ndarray:
     return np.clip(np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first), 0, 1)
 
 
-def fit(lines: Lines, label: np.ndarray, steps: int = 300, rate: float = 0.3, decay: float = 1e-4) -> QualityModel:
+def fit(lines: Lines, label: np.ndarray, steps: int = 150, rate: float = 0.3, decay: float = 1e-4) -> QualityModel:
     """Maximise the likelihood of the lines' labels by adaptive gradient steps."""
     chain = np.repeat(np.arange(len(lines.bounds) - 1), np.diff(lines.bounds))
     wanted = label[chain]
@@ -134,7 +136,7 @@ def fit(lines: Lines, label: np.ndarray, steps: int = 300, rate: float = 0.3, de
     return QualityModel(theta[:-1], float(theta[-1]))
 
 
-def learn_quality(docs: DataFrame, max_docs: int = 8_000, max_chars: int = 20_000) -> QualityModel:
+def learn_quality(docs: DataFrame, max_docs: int = 5_000, max_chars: int = 20_000) -> QualityModel:
     """Fit the field from the columns text and quality (1 good, 0 bad).
 
     Lines take the label of their document.  About ``max_docs`` labelled texts of
