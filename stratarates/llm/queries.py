@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratarates.llm import codec, direct_codes, fingerprints, language, packing, quality, sharding
+from stratarates.llm import codec, direct_codes, fingerprints, language, near_text, packing, passages, quality, sharding
 from stratarates.llm.tables import source
 from stratarates.llm.tokens import tokenizer_text
 from stratarates.plans.workspace import shared_folder
@@ -82,3 +82,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every text and of its edited copy, with their likeness."""
     return fingerprints.compare_with_edits(source(spark, source_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near-copies among all texts, and the one of each to keep."""
+    return near_text.near_duplicates(source(spark, source_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long passages that texts repeat from earlier ones."""
+    return passages.repeated_passages(source(spark, source_dir, "documents"))
