@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratarates.llm import codec, direct_codes, fingerprints, language, near_text, packing, passages, quality, sharding
+from stratarates.llm import codec, direct_codes, fingerprints, language, near_text, near_vectors, packing, passages, quality, sharding
 from stratarates.llm.tables import source
 from stratarates.llm.tokens import tokenizer_text
 from stratarates.plans.workspace import shared_folder
@@ -92,3 +92,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Long passages that texts repeat from earlier ones."""
     return passages.repeated_passages(source(spark, source_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups among all embeddings, and the one of each to keep."""
+    return near_vectors.near_duplicate_vectors(source(spark, source_dir, "embeddings"))
