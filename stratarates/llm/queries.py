@@ -18,7 +18,7 @@ END_ID = 2
 GOOD_SCORE = 0.3
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     """A vocabulary file from the folder that TOKENIZER_DIR names."""
     return tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
@@ -58,19 +58,19 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     docs = source(spark, source_dir, "documents")
-    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), END_ID, keep_ids=False).drop("ids")
+    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), END_ID, keep_ids=False).drop("ids")
 
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and decode every text: its number of tokens and both digests."""
-    digest = codec.round_trip_digest("text", _tokenizer("byte_bpe_50k.json")).alias("d")
+    digest = codec.round_trip_digest("text", tokenizer("byte_bpe_50k.json")).alias("d")
     return source(spark, source_dir, "documents").select("doc_id", digest).select("doc_id", "d.*")
 
 
 def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every document's tokens to files, and list what the files hold."""
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
-    direct_codes.write_token_files(source(spark, source_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), END_ID)
+    direct_codes.write_token_files(source(spark, source_dir, "documents"), path, tokenizer("byte_bpe_50k.json"), END_ID)
     return direct_codes.token_checksums(spark, path)
 
 
