@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stratarates.llm.components import components
 from stratarates.llm.tables import stored
-from stratarates.llm.words import mix, shingles
+from stratarates.llm.words import mix, shingles, small_batches
 
 WORDS = 5
 BANDS, ROWS = 24, 6  # at similarity 0.85 a pair misses all bands once in 80,000
@@ -60,7 +60,7 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sets = shingles(pa.array(batch["text"], pa.string()), WORDS)
         yield pd.DataFrame(
             {
@@ -76,7 +76,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets of shingles are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             left, right = (shingles(pa.array(batch[side], pa.string()), WORDS) for side in ("text_a", "text_b"))
             common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)])
             union = np.array([len(x) + len(y) for x, y in zip(left, right)]) - common

@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from stratarates.llm.tables import stored
-from stratarates.llm.words import mix, row_bounds, split_words
+from stratarates.llm.words import mix, row_bounds, small_batches, split_words
 
 REACH = 4  # a chunk border has the lowest hash within this many words
 LEAST_WORDS = 20
@@ -40,7 +40,7 @@ def chunk_ends(codes: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in small_batches(batches):
         words = split_words(pa.array(batch["text"], pa.string()))
         bounds = row_bounds(words.row, len(batch))
         rows = []

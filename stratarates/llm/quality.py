@@ -156,6 +156,8 @@ def quality_column(text: Column | str, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(score_texts(pa.array(texts, pa.string()), model))
+        column = pa.array(texts, pa.string())
+        parts = [score_texts(column.slice(at, 1000), model) for at in range(0, len(column), 1000)]
+        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return score(text)

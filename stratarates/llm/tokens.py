@@ -15,11 +15,12 @@ import regex
 
 from stratarates.llm.automaton import byte_alphabet
 
-TABLE_SIZE = 700_000
+TABLE_SIZE = 400_000
 #: Marks that every supported vocabulary splits from the letters before them.
 _MARKS = frozenset(".,")
 #: A run of white space with the word after it, or white space at the end.
 _PIECES = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
+_OTHER_SPACE = [chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n"]
 
 
 class _Table(dict):
@@ -59,7 +60,8 @@ class TextEncoder:
             return b""
         if self._drop_space:
             return b"".join(map(self._plain.__getitem__, text.replace("\n", " ").split(" ")))
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1:  # only single separators
+        single = len(text.split()) == text.count(" ") + text.count("\n") + 1
+        if single and not any(map(text.__contains__, _OTHER_SPACE)):  # one separator between words
             break_ids, lines = self._plain["\n"], []
             for line in text.split("\n"):
                 first, *others = line.split(" ")
