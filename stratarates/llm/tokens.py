@@ -87,7 +87,8 @@ def library_encode(tokenizer_json: str) -> Callable[[str], Sequence[int]]:
 
     def encode(text: str) -> list[int]:
         word = normalizer.normalize_str(text) if normalizer else text
-        if word.removeprefix(" ").isalpha():
+        letters = word if normalizer else word.removeprefix(" ")
+        if letters.isalpha():
             return [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(stand_ins))]
         return tokenizer.encode(text, add_special_tokens=False).ids
 
