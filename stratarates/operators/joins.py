@@ -3,39 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast once its size is proven: at most
-    ``max_rows + 1`` rows are counted, and beyond the limit ``dim`` is returned
-    unmarked, so Spark picks a shuffled join from its own estimate.
-
-    Meant for lookup tables that are small by construction (one row per
-    region, week or stratum); the count makes that bound a checked fact
-    rather than an assumption about the data.
-    """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
-
-def lookup_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: list[str],
-    how: str = "left",
-    dim_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "left") -> DataFrame:
     """Join ``fact`` to dimension ``dim`` on equal ``on`` columns.
 
-    ``dim`` is broadcast only when its row count ``dim_rows`` is known and
-    below ``BROADCAST_ROW_LIMIT``; otherwise Spark chooses the strategy from
-    its own size estimate (sort-merge beyond the broadcast threshold).  NULL
-    keys never match.
+    Spark ships ``dim`` whole to every executor when its size in bytes is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
+    NULL keys never match.
     """
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
-        dim = F.broadcast(dim)
     return fact.join(dim, on=on, how=how)

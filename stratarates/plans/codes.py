@@ -122,9 +122,7 @@ def crosswalk_table(ws: Workspace) -> DataFrame:
         pages = read_source(ws.spark, ws.source_dir, "code_pages")
         return crosswalk(cells_table(ws), pages)
 
-    df = ws.table("crosswalk", build)
-    ws.row_count("crosswalk")
-    return df
+    return ws.table("crosswalk", build)
 
 
 def build_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:

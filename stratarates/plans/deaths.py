@@ -16,7 +16,7 @@ from pyspark.sql import Window as W
 from stratarates.functions.numeric import ratio, strict_mean, strict_sum
 from stratarates.functions.periods import monday_of_iso_week, parse_week_label
 from stratarates.functions.text import leading_int, parse_grouped_number, rtrim_space
-from stratarates.operators.joins import lookup_join, small_side
+from stratarates.operators.joins import lookup_join
 from stratarates.operators.rescale import rescale_to_total, split_total_by_sex
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.population import EXCLUDED_REGIONS, region_population_table
@@ -51,7 +51,7 @@ def _map(mapping: dict[str, str]) -> F.Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
 
 
-def observed_cells(raw: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None) -> DataFrame:
+def observed_cells(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Observed deaths summed to (region, week, sex, age) with the all-ages
     total flagged, before any scaling.  Rows without a region are dropped."""
     label = rtrim_space("age_label")
@@ -66,7 +66,7 @@ def observed_cells(raw: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | N
         parse_grouped_number("total").alias("deaths"),
     ).filter(F.col("is_total") | F.col("age").isNotNull())
     regions = crosswalk.select("area_no", "region_code").distinct()
-    joined = lookup_join(parsed, regions, ["area_no"], how="inner", dim_rows=crosswalk_rows)
+    joined = lookup_join(parsed, regions, ["area_no"], how="inner")
     return _sum_cells(joined.filter(F.col("sex").isNotNull()))
 
 
@@ -95,7 +95,7 @@ def history_cells(raw: DataFrame, regions: DataFrame) -> DataFrame:
         & F.col("sex").isNotNull()
     )
     codes = regions.select("nuts_code", "region_code").filter(~F.col("region_code").isin(EXCLUDED_REGIONS))
-    joined = parsed.join(small_side(codes), "nuts_code", "inner")
+    joined = parsed.join(codes, "nuts_code", "inner")
     return _sum_cells(joined)
 
 
@@ -124,7 +124,7 @@ def reconciled_history(cells: DataFrame) -> DataFrame:
 def observed_table(ws: Workspace) -> DataFrame:
     def build() -> DataFrame:
         raw = read_source(ws.spark, ws.source_dir, "deaths_observed_raw")
-        return reconciled_observed(observed_cells(raw, crosswalk_table(ws), ws.row_count("crosswalk")))
+        return reconciled_observed(observed_cells(raw, crosswalk_table(ws)))
 
     return ws.table("observed_deaths", build)
 
@@ -150,7 +150,7 @@ def baseline_table(ws: Workspace) -> DataFrame:
     return ws.table("seasonal_baseline", lambda: baseline(history_table(ws)))
 
 
-def excess(observed: DataFrame, base: DataFrame, region_pop: DataFrame, pop_rows: int | None) -> DataFrame:
+def excess(observed: DataFrame, base: DataFrame, region_pop: DataFrame) -> DataFrame:
     """Observed minus baseline for male and female rows from 2020 on, with
     population on the 5-year grid and the per-capita value."""
     rows = observed.filter(
@@ -161,7 +161,7 @@ def excess(observed: DataFrame, base: DataFrame, region_pop: DataFrame, pop_rows
     )
     joined = rows.join(base.select("region_code", "iso_week", "sex", "age", "baseline"),
                        ["region_code", "iso_week", "sex", "age"], "left")
-    joined = lookup_join(joined, pop, ["region_code", "sex", "age"], dim_rows=pop_rows)
+    joined = lookup_join(joined, pop, ["region_code", "sex", "age"])
     value = F.col("deaths") - F.col("baseline")
     return joined.select(
         "region_code",
@@ -181,7 +181,7 @@ def excess(observed: DataFrame, base: DataFrame, region_pop: DataFrame, pop_rows
 def excess_table(ws: Workspace) -> DataFrame:
     def build() -> DataFrame:
         pop = region_population_table(ws)
-        return excess(observed_table(ws), baseline_table(ws), pop, ws.row_count("region_population"))
+        return excess(observed_table(ws), baseline_table(ws), pop)
 
     return ws.table("excess_deaths", build)
 
@@ -254,7 +254,7 @@ def rescale_parts_to_total(spark: SparkSession, source_dir: str) -> DataFrame:
     factor the reconciliation applies, for both death exports."""
     ws = Workspace.of(spark, source_dir)
     observed = observed_cells(
-        read_source(spark, source_dir, "deaths_observed_raw"), crosswalk_table(ws), ws.row_count("crosswalk")
+        read_source(spark, source_dir, "deaths_observed_raw"), crosswalk_table(ws)
     ).filter(F.col("iso_year") >= FIRST_OBSERVED_YEAR).withColumn("source", F.lit("observed"))
     history = history_cells(
         read_source(spark, source_dir, "deaths_history"), read_source(spark, source_dir, "regions")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from stratarates.functions.numeric import ratio, strict_sum
-from stratarates.operators.joins import small_side
 from stratarates.plans.panel import panel_table
 from stratarates.plans.population import region_population_table
 from stratarates.plans.reports import stratum_cumulative
@@ -55,7 +54,7 @@ def fatality_summary(cfr: DataFrame, region_pop: DataFrame) -> DataFrame:
     stand = pop.join(region_total, "region_code").select(
         "region_code", "age", ratio("pop", "region_pop").alias("stand")
     )
-    rows = cfr.join(small_side(stand), ["region_code", "age"], "left")
+    rows = cfr.join(stand, ["region_code", "age"], "left")
     years = F.when(F.col("age") == OPEN_BAND, F.lit(OPEN_BAND_YEARS)).otherwise(F.lit(BAND_YEARS))
     per_sex = rows.groupBy("region_code", "sex").agg(
         strict_sum(F.col("cfr") * BAND_YEARS).alias("scfr"),

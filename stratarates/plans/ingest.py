@@ -162,7 +162,7 @@ def reporting_lag_quantiles(
     area_hist = _lags(key_table(ws)).groupBy("area", "lag").agg(F.count(F.lit(1)).alias("n"))
     xw = crosswalk_table(ws).select(F.col("area_code").alias("area"), "region_code")
     hist = (
-        lookup_join(area_hist, xw, ["area"], dim_rows=ws.row_count("crosswalk"))
+        lookup_join(area_hist, xw, ["area"])
         .groupBy("region_code", "lag")
         .agg(F.sum("n").alias("n"))
     )
@@ -222,7 +222,7 @@ def active_units_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     xw = crosswalk_table(ws).select(F.col("area_code").alias("area"), "region_code")
     return (
-        lookup_join(per_area, xw, ["area"], dim_rows=ws.row_count("crosswalk"))
+        lookup_join(per_area, xw, ["area"])
         .groupBy("region_code", "iso_year", "iso_week")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("units_approx"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratarates.functions.text import trim_space
-from stratarates.operators.joins import small_side
 from stratarates.plans.deaths import excess_table
 from stratarates.plans.population import (
     REFERENCE_REGION,
@@ -33,7 +32,7 @@ def calendar(region_counts: DataFrame) -> DataFrame:
 
 def aligned_excess(excess: DataFrame, weeks: DataFrame) -> DataFrame:
     """Excess rows of surveillance weeks only, dated by that calendar."""
-    return excess.drop("week_start").join(small_side(weeks), ["iso_year", "iso_week"], "inner").select(
+    return excess.drop("week_start").join(weeks, ["iso_year", "iso_week"], "inner").select(
         "region_code", "iso_year", "iso_week", "week_start", "sex", "age", "value", "population", "rate"
     )
 
@@ -64,12 +63,12 @@ def panel_rows(
             "full",
         )
     )
-    excess_part = excess_rows.join(small_side(w5), ["sex", "age"], "left").withColumn(
+    excess_part = excess_rows.join(w5, ["sex", "age"], "left").withColumn(
         "measure", F.lit(EXCESS)
     )
     names = regions.select("region_code", trim_space("region_name").alias("region_name"))
     stacked = surveillance.unionByName(excess_part.select(*surveillance.columns))
-    return stacked.join(small_side(names), "region_code", "left").select(*PANEL_COLUMNS)
+    return stacked.join(names, "region_code", "left").select(*PANEL_COLUMNS)
 
 
 def assert_unique(df: DataFrame, key: list[str]) -> None:

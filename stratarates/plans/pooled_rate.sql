@@ -4,7 +4,7 @@ SELECT region_code, measure, age, week_start, rate,
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_rate
 FROM (
   SELECT region_code, measure, age, week_start,
-         CASE WHEN count(value) = count(*) THEN sum(value) END / nullif(CAST(sum(population) AS DOUBLE), 0) AS rate
+         CASE WHEN count(value) = count(*) THEN sum(value) END / nullif(CAST(CASE WHEN count(population) = count(*) THEN sum(population) END AS DOUBLE), 0) AS rate
   FROM panel WHERE age IN (60, 70, 80)
   GROUP BY 1, 2, 3, 4
 )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stratarates.functions.numeric import age_band, ratio, strict_sum
 from stratarates.functions.text import leading_int, parse_grouped_number
-from stratarates.operators.joins import lookup_join, small_side
+from stratarates.operators.joins import lookup_join
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
@@ -45,7 +45,7 @@ def parsed_population(raw: DataFrame) -> DataFrame:
     )
 
 
-def area_population(raw: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None) -> DataFrame:
+def area_population(raw: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Population per area number, sex, grid and band, with its region."""
     sex_map = F.create_map(*[F.lit(x) for kv in SEX_LABELS.items() for x in kv])
     rows = (
@@ -70,7 +70,7 @@ def area_population(raw: DataFrame, crosswalk: DataFrame, crosswalk_rows: int |
         strict_sum("total").cast("bigint").alias("population")
     )
     regions = crosswalk.select("area_no", "region_code").distinct()
-    return lookup_join(pop, regions, ["area_no"], dim_rows=crosswalk_rows).select(
+    return lookup_join(pop, regions, ["area_no"]).select(
         "area_no", "region_code", "sex", "grid", "age_band", "population"
     )
 
@@ -79,11 +79,9 @@ def population_table(ws: Workspace) -> DataFrame:
     def build() -> DataFrame:
         raw = read_source(ws.spark, ws.source_dir, "population_raw")
         xw = crosswalk_table(ws)
-        return area_population(raw, xw, ws.row_count("crosswalk"))
+        return area_population(raw, xw)
 
-    df = ws.table("area_population", build)
-    ws.row_count("area_population")
-    return df
+    return ws.table("area_population", build)
 
 
 def regional_population(area_pop: DataFrame) -> DataFrame:
@@ -95,9 +93,7 @@ def regional_population(area_pop: DataFrame) -> DataFrame:
 
 
 def region_population_table(ws: Workspace) -> DataFrame:
-    df = ws.table("region_population", lambda: regional_population(population_table(ws)))
-    ws.row_count("region_population")
-    return df
+    return ws.table("region_population", lambda: regional_population(population_table(ws)))
 
 
 def standard_weights(region_pop: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def standard_weights(region_pop: DataFrame) -> DataFrame:
     """
     cells = region_pop.groupBy("grid", "sex", "age_band").agg(F.sum("population").alias("pop"))
     totals = cells.groupBy("grid").agg(F.sum("pop").alias("grid_pop"))
-    return cells.join(small_side(totals), "grid").select(
+    return cells.join(totals, "grid").select(
         "grid", "sex", "age_band", ratio("pop", "grid_pop").alias("weight")
     )
 

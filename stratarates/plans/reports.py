@@ -17,7 +17,6 @@ from stratarates.functions.numeric import ratio, strict_sum
 from stratarates.functions.periods import assign_period, iso_week, iso_year
 from stratarates.functions.text import trim_space
 from stratarates.operators.correlate import pearson
-from stratarates.operators.joins import small_side
 from stratarates.operators.ranking import average_rank, relative_to_max
 from stratarates.operators.standardize import running_total, standardized, standardized_within
 from stratarates.plans.panel import panel_table
@@ -31,7 +30,6 @@ REPORT_CUTOFF = dt.date(2021, 6, 30)
 SNAPSHOT_DATE = dt.date(2021, 6, 14)
 # Epidemic waves: left-closed intervals between these dates.
 WAVE_BREAKS = [dt.date(2020, 1, 1), dt.date(2020, 6, 20), dt.date(2020, 11, 30), dt.date(2021, 3, 1), dt.date(2021, 6, 9)]
-WAVE_LABELS = ["W1", "W2", "W3", "W4"]
 # Relative ranks are scaled so that the largest region gets this value.
 RANK_SCALE = 17.0
 # Measures in display order.
@@ -58,7 +56,7 @@ def _until(panel: DataFrame, cutoff: dt.date) -> DataFrame:
 
 def _region_names(spark: SparkSession, source_dir: str) -> DataFrame:
     regions = read_source(spark, source_dir, "regions")
-    return small_side(regions.select("region_code", trim_space("region_name").alias("region_name")))
+    return regions.select("region_code", trim_space("region_name").alias("region_name"))
 
 
 def weekly_standardized(panel: DataFrame, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:
@@ -75,9 +73,9 @@ def weekly_standardized(panel: DataFrame, cutoff: dt.date = REPORT_CUTOFF) -> Da
     )
 
 
-def standardized_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardized_rate(spark: SparkSession, source_dir: str, cutoff: dt.date = REPORT_CUTOFF) -> DataFrame:
     """Weekly age-sex-standardized rate per region and measure, both standards."""
-    return weekly_standardized(_panel(spark, source_dir))
+    return weekly_standardized(_panel(spark, source_dir), cutoff)
 
 
 def by_sex_standardized(panel: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def pooled_rate(spark: SparkSession, source_dir: str, ages: list[int] | None = N
     rows = _panel(spark, source_dir).filter(F.col("age").isin(ages or POOLED_AGES))
     keys = ["region_code", "measure", "age"]
     weekly = rows.groupBy(*keys, "week_start").agg(
-        F.try_divide(strict_sum("value"), F.sum("population").cast("double")).alias("rate")
+        F.try_divide(strict_sum("value"), strict_sum("population").cast("double")).alias("rate")
     )
     return running_total(weekly, "rate", keys, "week_start", "cum_rate").select(*keys, "week_start", "rate", "cum_rate")
 
@@ -206,13 +204,16 @@ def annualized_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date = S
     return snapshot(cumulative_standardized(_panel(spark, source_dir)), as_of)
 
 
-def _waves(st: DataFrame) -> DataFrame:
-    return st.withColumn("wave", assign_period("week_start", WAVE_BREAKS, WAVE_LABELS))
+def _waves(st: DataFrame, breaks: list[dt.date]) -> DataFrame:
+    labels = [f"W{i}" for i in range(1, len(breaks))]
+    return st.withColumn("wave", assign_period("week_start", breaks, labels))
 
 
-def wave_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+def wave_ranks(
+    spark: SparkSession, source_dir: str, breaks: list[dt.date] = WAVE_BREAKS, cutoff: dt.date = REPORT_CUTOFF
+) -> DataFrame:
     """Rank of each region within each wave and measure by summed rate."""
-    st = _waves(weekly_standardized(_panel(spark, source_dir)))
+    st = _waves(weekly_standardized(_panel(spark, source_dir), cutoff), breaks)
     sums = st.groupBy("measure", "wave", "region_code").agg(
         F.sum("st_national").alias("st_national"), F.sum("st_reference").alias("st_reference")
     )
@@ -228,9 +229,11 @@ def wave_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def period_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def period_totals(
+    spark: SparkSession, source_dir: str, breaks: list[dt.date] = WAVE_BREAKS, cutoff: dt.date = REPORT_CUTOFF
+) -> DataFrame:
     """Weekly standardized rates summed per measure, region and wave."""
-    st = _waves(weekly_standardized(_panel(spark, source_dir)))
+    st = _waves(weekly_standardized(_panel(spark, source_dir), cutoff), breaks)
     return st.groupBy("measure", "region_code", "wave").agg(
         strict_sum("st_national").alias("st_national"),
         strict_sum("st_reference").alias("st_reference"),
@@ -275,7 +278,7 @@ def cumulative_scorecard(spark: SparkSession, source_dir: str, as_of: dt.date =
         .alias("region_order"),
     )
     return (
-        snap.join(small_side(ordered), "region_code", "left")
+        snap.join(ordered, "region_code", "left")
         .join(_region_names(spark, source_dir), "region_code", "left")
         .select(
             "region_code",
@@ -300,8 +303,8 @@ def regional_series(
     )
     marked = highlight if highlight is not None else [REFERENCE_REGION]
     return (
-        st.join(small_side(tops), "measure")
-        .join(small_side(order), "region_code")
+        st.join(tops, "measure")
+        .join(order, "region_code")
         .join(_region_names(spark, source_dir), "region_code", "left")
         .select(
             "region_code",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stratarates.functions.numeric import ratio, strict_sum
 from stratarates.functions.periods import iso_week, iso_year, week_monday
 from stratarates.functions.text import leading_int
-from stratarates.operators.joins import lookup_join, small_side
-from stratarates.operators.redistribute import share_unknown
+from stratarates.operators.joins import lookup_join
+from stratarates.operators.redistribute import share_unknown, share_unknown_by_totals
 from stratarates.plans.codes import crosswalk_table
 from stratarates.plans.ingest import current_table
 from stratarates.plans.population import (
@@ -89,7 +89,7 @@ def unknown_age_shared(by_sex: DataFrame) -> DataFrame:
 
 
 def unknown_area_shared(by_age: DataFrame) -> DataFrame:
-    return share_unknown(by_age, [*WEEK_KEYS, "sex", "age", "measure"], "area", UNKNOWN)
+    return share_unknown_by_totals(by_age, [*WEEK_KEYS, "sex", "age", "measure"], "area", UNKNOWN)
 
 
 OUTPUT = ["area", "iso_year", "iso_week", "week_start", "sex"]
@@ -98,13 +98,12 @@ OUTPUT = ["area", "iso_year", "iso_week", "week_start", "sex"]
 def redistribution_cascade(weekly: DataFrame, steps: int = 3) -> DataFrame:
     """Unknown sex, then age, then area shared out (``steps`` of them).
 
-    The three windows group by (area, week, age group, measure), (area, week,
-    sex, measure) and (week, sex, age, measure).  All contain (week, measure),
-    so the weekly table is hash-partitioned on that once and every window
-    reuses it: one shuffle for the whole cascade.  The weekly table is already
-    aggregated (areas x weeks x strata), and (week, measure) spreads evenly.
+    Sex and age are shared out within an area's week, so one shuffle on area,
+    week and measure serves both.  Unknown areas are shared out over the whole
+    country: their stratum totals are summed before they are shuffled and
+    joined back, so no task holds all areas of a week.
     """
-    long = weekly_long(weekly).repartition("iso_year", "iso_week", "measure")
+    long = weekly_long(weekly).repartition("area", "iso_year", "iso_week", "measure")
     out = unknown_sex_shared(long)
     if steps == 1:
         return out.select(*OUTPUT, "age_group", "measure", "value")
@@ -118,9 +117,9 @@ def cascade_table(ws: Workspace) -> DataFrame:
     return ws.table("area_weekly_shared", lambda: redistribution_cascade(weekly_table(ws)))
 
 
-def regional_counts(area_counts: DataFrame, crosswalk: DataFrame, crosswalk_rows: int | None) -> DataFrame:
+def regional_counts(area_counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     xw = crosswalk.select(F.col("area_code").alias("area"), "region_code")
-    joined = lookup_join(area_counts, xw, ["area"], how="inner", dim_rows=crosswalk_rows)
+    joined = lookup_join(area_counts, xw, ["area"], how="inner")
     return joined.groupBy("region_code", *WEEK_KEYS, "sex", "age", "measure").agg(
         strict_sum("value").alias("value")
     ).select("region_code", "iso_year", "iso_week", "week_start", "sex", "age", "measure", "value")
@@ -128,7 +127,7 @@ def regional_counts(area_counts: DataFrame, crosswalk: DataFrame, crosswalk_rows
 
 def region_weekly_table(ws: Workspace) -> DataFrame:
     def build() -> DataFrame:
-        return regional_counts(cascade_table(ws), crosswalk_table(ws), ws.row_count("crosswalk"))
+        return regional_counts(cascade_table(ws), crosswalk_table(ws))
 
     return ws.table("region_weekly_counts", build)
 
@@ -138,7 +137,6 @@ def surveillance_rates(
     region_pop: DataFrame,
     national: DataFrame,
     reference: DataFrame,
-    pop_rows: int | None = None,
 ) -> DataFrame:
     """Attach population, rate and both standard weights on the 10-year grid."""
     sex_map = F.create_map(*[F.lit(x) for kv in SEX_NAMES.items() for x in kv])
@@ -153,9 +151,9 @@ def surveillance_rates(
         "sex", F.col("age_band").alias("age"), F.col("weight").alias("w_reference")
     )
     joined = (
-        lookup_join(counts, pop, ["region_code", "sex", "age"], dim_rows=pop_rows)
-        .join(small_side(w_nat), ["sex", "age"], "left")
-        .join(small_side(w_ref), ["sex", "age"], "left")
+        lookup_join(counts, pop, ["region_code", "sex", "age"])
+        .join(w_nat, ["sex", "age"], "left")
+        .join(w_ref, ["sex", "age"], "left")
     )
     return joined.select(
         "iso_year",
@@ -180,7 +178,6 @@ def surveillance_table(ws: Workspace, reference_region: str = REFERENCE_REGION)
             region_population_table(ws),
             national_standard_table(ws),
             reference_standard_table(ws, reference_region),
-            ws.row_count("region_population"),
         )
 
     return ws.table(f"surveillance_{reference_region}", build)
@@ -237,7 +234,7 @@ def unknown_attribute_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     per_area = current.groupBy("area", *keys).agg(*sums)
     xw = crosswalk_table(ws).select(F.col("area_code").alias("area"), "region_code")
     per_region = (
-        lookup_join(per_area, xw, ["area"], dim_rows=ws.row_count("crosswalk"))
+        lookup_join(per_area, xw, ["area"])
         .groupBy("region_code", "iso_year", "iso_week")
         .agg(*[F.sum(c).alias(c) for c in per_area.columns if "__" in c])
     )
@@ -285,10 +282,10 @@ def area_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:
         "sex", F.col("age_band").alias("age"), F.col("weight").alias("w")
     )
     # The area population's stored row count bounds its 10-year-grid part.
-    with_numbers = lookup_join(counts, numbers, ["area"], how="inner", dim_rows=ws.row_count("crosswalk"))
+    with_numbers = lookup_join(counts, numbers, ["area"], how="inner")
     rated = (
-        lookup_join(with_numbers, pop, ["area_no", "sex", "age"], dim_rows=ws.row_count("area_population"))
-        .join(small_side(weights), ["sex", "age"], "left")
+        lookup_join(with_numbers, pop, ["area_no", "sex", "age"])
+        .join(weights, ["sex", "age"], "left")
         .withColumn("rate", ratio("value", "population"))
     )
     return rated.groupBy("area", "measure", "week_start").agg(

@@ -5,8 +5,8 @@ area crosswalk, the population tables and the panel.  A ``Workspace`` writes
 each product once, as Parquet under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), and hands back a DataFrame that reads it.  That
 cuts lineage (a lost executor re-reads the file instead of recomputing the
-chain), lets later jobs reuse the work, and gives small dimension tables an
-exact row count, so they are broadcast only when that count is proven small.
+chain), lets later jobs reuse the work, and gives every table an exact size in
+bytes, from which Spark chooses how to join it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ import threading
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _content_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Changes whenever a file of the folder is added, removed or rewritten."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+    except AnalysisException:  # no such folder yet
+        return ()
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
+
+
 class Workspace:
-    """Materialised intermediate tables for one source folder and session."""
+    """Materialised intermediate tables for one source folder and session.
+
+    They belong to one state of the source: once its files change, the next
+    job starts a new workspace and builds them afresh.
+    """
 
-    _open: dict[tuple[str, str], "Workspace"] = {}
+    _open: dict[tuple, "Workspace"] = {}
     _lock = threading.Lock()
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -41,12 +57,11 @@ class Workspace:
         self.source_dir = source_dir.rstrip("/")
         self.root = f"{shared_folder(spark)}/stratarates-{uuid.uuid4().hex}"
         self._tables: dict[str, DataFrame] = {}
-        self._rows: dict[str, int] = {}
         self._building = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> "Workspace":
-        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+        key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), _content_state(spark, source_dir))
         with cls._lock:
             ws = cls._open.get(key)
             if ws is None:
@@ -87,10 +102,3 @@ class Workspace:
             if name not in self._tables:
                 self._tables[name] = make(f"{self.path(name)}/{uuid.uuid4().hex[:12]}")
             return self._tables[name]
-
-    def row_count(self, name: str) -> int:
-        """Exact row count of a stored product (a metadata-cheap Parquet count)."""
-        with self._building:
-            if name not in self._rows:
-                self._rows[name] = self._tables[name].count()
-            return self._rows[name]

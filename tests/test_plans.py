@@ -16,10 +16,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_cascade_shuffles_once(spark, small_dir):
+def test_cascade_never_gathers_a_week(spark, small_dir):
+    """Rows are dealt by area as well; totals over all areas are summed first."""
     weekly = weekly_table(Workspace.of(spark, small_dir))
-    plan = _plan(redistribution_cascade(weekly))
-    assert plan.count("Exchange") == 1, plan
+    lines = _plan(redistribution_cascade(weekly)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    for i in exchanges:
+        assert "hashpartitioning(area" in lines[i] or "partial_sum" in lines[i + 1], lines[i]
 
 
 def test_version_selection_combines_before_every_shuffle(spark, small_dir):

@@ -1,17 +1,12 @@
 """Stored intermediate tables: a failed write is retried in a fresh folder,
-and broadcasts happen only behind a checked row bound."""
+and a changed source is read again."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratarates.operators.joins import small_side
 from stratarates.plans.workspace import Workspace
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_failed_write_is_rebuilt_in_a_new_folder(spark, tmp_path):
     ws = Workspace.of(spark, str(tmp_path / "source"))
     attempts = []
@@ -32,15 +27,14 @@ def test_failed_write_is_rebuilt_in_a_new_folder(spark, tmp_path):
     assert ws.table("flaky", build) is again
 
 
-def test_small_side_broadcasts_only_within_its_bound(spark):
-    facts = spark.range(1000).withColumn("k", F.col("id") % 10)
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = facts.join(small_side(dim, max_rows=10), "k")
-        beyond = facts.join(small_side(dim, max_rows=9), "k")
-        assert "BroadcastHashJoin" in _plan(within)
-        assert "BroadcastHashJoin" not in _plan(beyond)
-        assert within.count() == beyond.count() == 1000
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_changed_source_starts_afresh(spark, tmp_path):
+    source = str(tmp_path / "rows")
+    spark.range(10).write.parquet(f"{source}/daily.parquet")
+
+    def rows():
+        ws = Workspace.of(spark, source)
+        return ws.table("all", lambda: spark.read.parquet(f"{source}/daily.parquet")).count()
+
+    assert rows() == 10 and Workspace.of(spark, source) is Workspace.of(spark, source)
+    spark.range(5).write.mode("append").parquet(f"{source}/daily.parquet")
+    assert rows() == 15
