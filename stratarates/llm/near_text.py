@@ -6,11 +6,12 @@ coordinate of the signature is the lowest rank among a text's shingles.  Two
 permutations thus give all coordinates, and the ranks that one shingle needs
 lie side by side in memory.
 
-Bands of coordinates put similar texts into common buckets.  Candidates are
+Bands of coordinates put similar texts into common buckets.  Candidates whose
+sizes or signatures already rule the similarity out are let go; the others are
 verified on their full sets of shingles.  A bucket's members are first
-compared with one pivot; only members that are then still in different
-components are compared with each other, so large groups of near copies never
-become all their pairs.
+compared with one pivot.  Members that are then still in different components
+are compared block by block, and only links that join components leave a block,
+so large groups of near copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratarates.llm.components import components
@@ -30,6 +31,7 @@ from stratarates.llm.words import mix, shingles, small_batches
 
 WORDS = 5
 BANDS, ROWS = 24, 6  # at similarity 0.85 a pair misses all bands once in 80,000
+BLOCK = 1024  # members of a bucket that one task compares with as many others
 _RING_LOG2 = 22
 _ring: list[np.ndarray] = []
 
@@ -59,20 +61,43 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketch(least: np.ndarray) -> np.ndarray:
+    """The two lowest bits of every coordinate, packed into 64-bit numbers."""
+    bits = np.packbits(np.concatenate((least & 1, least >> 1 & 1)).astype(np.uint8))
+    return np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
+
+
+def _most_unequal_bits(percent: int) -> int:
+    """How many bits of two sketches may differ: six deviations above the mean
+    at the least similarity, which one such pair in 100 million exceeds."""
+    similar, n = percent / 100, BANDS * ROWS
+    mean = n * (1 - similar)
+    return int(mean + 6 * (mean / 2 + mean * similar) ** 0.5)
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether the sizes and sketches of two texts allow the similarity."""
+    sizes = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    unequal = [F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(-(-2 * BANDS * ROWS // 64))]
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (sum(unequal[1:], unequal[0]) <= _most_unequal_bits(percent))
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in small_batches(batches):
         sets = shingles(pa.array(batch["text"], pa.string()), WORDS)
+        least = [signature(own) if len(own) else None for own in sets]
         yield pd.DataFrame(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(own) for own in sets],
                 "content": [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets],
-                "bands": [band_keys(signature(own)) if len(own) else None for own in sets],
+                "bands": [None if own is None else band_keys(own) for own in least],
+                "sketch": [None if own is None else sketch(own) for own in least],
             }
         )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets of shingles are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,11 +107,59 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             union = np.array([len(x) + len(y) for x, y in zip(left, right)]) - common
             yield batch.loc[100 * common >= percent * union, ["a", "b"]]
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = stored(rows.join(needed, "doc_id", "left_semi"))
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
+def _links_across(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components ``own`` of each band's members.
+
+    A band's members are dealt into blocks, and every pair of blocks is a cell
+    that compares its texts in place.  Only links that join two components
+    leave a cell, so there are fewer of them than members.
+    """
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = shingles(pa.array(group["text"], pa.string()), WORDS)
+        cells, blocks, owners = (group[name].to_numpy() for name in ("cell", "block", "own"))
+        order = np.argsort(cells, kind="stable")
+        found = []
+        for at in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+            at = at[[len(sets[i]) > 0 for i in at]]
+            if len(at) < 2:
+                continue
+            sizes = np.array([len(sets[i]) for i in at])
+            begins = np.concatenate(([0], np.cumsum(sizes)))
+            codes, place = np.unique(np.concatenate([sets[i] for i in at]), return_inverse=True)
+            own, block = owners[at].copy(), blocks[at]
+            one_block = block.min() == block.max()
+            for i in range(len(at)):
+                other = (own != own[i]) & (one_block | (block != block[i]))
+                if not other.any():
+                    continue
+                held = np.zeros(len(codes), dtype=bool)
+                held[place[begins[i] : begins[i + 1]]] = True
+                common = np.add.reduceat(held[place], begins[:-1], dtype=np.int64)
+                linked = other & (100 * common >= percent * (sizes + sizes[i] - common))
+                for joined in np.unique(own[linked]):
+                    found.append((own[i], joined))
+                    own[own == joined] = own[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    texts = rows.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cell = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
+    dealt = stored(dealt.select(F.col("doc").alias("doc_id"), "own", "block", cell.alias("cell")))
+    n_groups = max(1, dealt.count() // BLOCK)
+    work = dealt.join(texts, "doc_id").withColumn("_group", F.pmod("cell", F.lit(n_groups)))
+    return work.groupBy("_group").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of shingles overlap by ``percent`` or more.
 
@@ -98,33 +171,32 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id stay alone: their component_id is null and they are kept.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    columns = "doc_id string, n_shingles long, content binary, bands array<long>"
+    columns = "doc_id string, n_shingles long, content binary, bands array<long>, sketch array<long>"
     signed = rows.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_signatures, columns)
     signed = stored(signed.withColumn("doc_id", F.col("doc_id").cast("long")))
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Equal sets are one member of a bucket: the smallest id stands for them all.
-    members = stored(
-        linkable.select("doc_id", "content", F.explode("bands").alias("band"))
-        .groupBy("band", "content").agg(F.min("doc_id").alias("doc"))
-        .select("band", "doc").distinct()
-    )
-    pivots = members.groupBy("band").agg(F.min("doc").alias("a"), F.count("*").alias("n")).where("n > 1")
-    met = stored(members.join(pivots.select("band", "a"), "band").select("band", "a", F.col("doc").alias("b")))
-    needed = met.select(F.col("b").alias("doc_id")).distinct()
-    texts = stored(rows.join(needed, "doc_id", "left_semi"))
-    tried = stored(met.where("a != b").select("a", "b").distinct())
-    links = stored(_verified(tried, texts, percent))
+    member = F.min(F.struct(F.col("doc_id").alias("doc"), "n_shingles", "sketch", "bands")).alias("m")
+    members = stored(linkable.groupBy("content").agg(member).select("m.*"))
+    profiles = members.select("doc", "n_shingles", "sketch")
+    placed = members.select("doc", F.explode("bands").alias("band"))
+    pivots = placed.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    met = stored(placed.join(pivots.select("band", "pivot"), "band"))
+
+    pairs = met.where("pivot != doc").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
+    pairs = pairs.join(profiles.alias("x"), F.col("a") == F.col("x.doc")).join(profiles.alias("y"), F.col("b") == F.col("y.doc"))
+    tried = stored(pairs.where(_may_link("x", "y", percent)).select("a", "b").distinct())
+    links = stored(_verified(tried, rows, percent))
     found = components(links)
 
     # Members whom their pivot did not bring together: compare across components.
-    placed = met.select("band", F.col("b").alias("doc")).join(found, F.col("doc") == F.col("node"), "left")
-    placed = placed.select("band", "doc", F.coalesce("component", "doc").alias("own"))
-    split = placed.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("band")
-    apart = stored(placed.join(split, "band"))
+    owned = met.join(found, F.col("doc") == F.col("node"), "left").select("band", "doc", F.coalesce("component", "doc").alias("own"))
+    split = owned.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("band")
+    apart = stored(owned.join(split, "band").join(profiles, "doc"))
     x, y = apart.alias("x"), apart.alias("y")
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & (F.col("x.doc") < F.col("y.doc")))
-    rest = across.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = stored(_verified(rest, texts, percent))
+    across = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own"))
+    likely = stored(x.join(y, across & _may_link("x", "y", percent), "left_semi").select("band", "doc", "own"))
+    more = stored(_links_across(likely, rows, percent))
     if more.take(1):
         found = components(links.union(more))
 
