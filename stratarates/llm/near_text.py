@@ -97,7 +97,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets of shingles are similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,14 +107,12 @@ def _verified(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
             union = np.array([len(x) + len(y) for x, y in zip(left, right)]) - common
             yield batch.loc[100 * common >= percent * union, ["a", "b"]]
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(rows.join(needed, "doc_id", "left_semi"))
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
-def _links_across(members: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _links_across(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join the components ``own`` of each band's members.
 
     A band's members are dealt into blocks, and every pair of blocks is a cell
@@ -149,7 +147,6 @@ def _links_across(members: DataFrame, rows: DataFrame, percent: int) -> DataFram
                     own[own == joined] = own[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    texts = rows.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -181,22 +178,25 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     profiles = members.select("doc", "n_shingles", "sketch")
     placed = members.select("doc", F.explode("bands").alias("band"))
     pivots = placed.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    met = stored(placed.join(pivots.select("band", "pivot"), "band"))
+    met = stored(placed.join(pivots.select("band", "pivot"), "band").join(profiles, "doc"))
+    x, y, pivot = met.alias("x"), met.alias("y"), profiles.alias("y")
+    partner = (F.col("x.band") == F.col("y.band")) & (F.col("x.doc") != F.col("y.doc")) & _may_link("x", "y", percent)
+    needed = stored(x.join(y, partner, "left_semi").select(F.col("doc").alias("doc_id")).distinct())
+    texts = stored(rows.join(needed, "doc_id", "left_semi"))
 
-    pairs = met.where("pivot != doc").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
-    pairs = pairs.join(profiles.alias("x"), F.col("a") == F.col("x.doc")).join(profiles.alias("y"), F.col("b") == F.col("y.doc"))
-    tried = stored(pairs.where(_may_link("x", "y", percent)).select("a", "b").distinct())
-    links = stored(_verified(tried, rows, percent))
+    pairs = x.where("pivot != doc").join(pivot, F.col("x.pivot") == F.col("y.doc")).where(_may_link("x", "y", percent))
+    tried = stored(pairs.select(F.col("x.pivot").alias("a"), F.col("x.doc").alias("b")).distinct())
+    links = stored(_verified(tried, texts, percent))
     found = components(links)
 
     # Members whom their pivot did not bring together: compare across components.
-    owned = met.join(found, F.col("doc") == F.col("node"), "left").select("band", "doc", F.coalesce("component", "doc").alias("own"))
+    owned = met.join(found, F.col("doc") == F.col("node"), "left").select(*met.columns, F.coalesce("component", "doc").alias("own"))
     split = owned.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("band")
-    apart = stored(owned.join(split, "band").join(profiles, "doc"))
+    apart = stored(owned.join(split, "band"))
     x, y = apart.alias("x"), apart.alias("y")
     across = (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own"))
     likely = stored(x.join(y, across & _may_link("x", "y", percent), "left_semi").select("band", "doc", "own"))
-    more = stored(_links_across(likely, rows, percent))
+    more = stored(_links_across(likely, texts, percent))
     if more.take(1):
         found = components(links.union(more))
 
