@@ -36,7 +36,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == {n: c for n, c in want.items() if n != c}
 
 
-def test_near_duplicates_match_all_pairs(spark, vocabulary):
+@pytest.mark.parametrize("block", [near_text.BLOCK, 3])
+def test_near_duplicates_match_all_pairs(spark, vocabulary, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK", block)  # small blocks cut every bucket
     rnd, rows = random.Random(5), []
     for group in range(12):
         base = rnd.choices(vocabulary, k=rnd.randint(60, 200))
