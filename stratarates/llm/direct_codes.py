@@ -140,9 +140,9 @@ def _documents(spark: SparkSession, path: str, columns: str, values) -> DataFram
         for batch in batches:
             for base, doc_ids, ends, codes in zip(batch["base"], batch["doc_ids"], batch["ends"], batch["codes"]):
                 reader, rows, start = DirectCodes(codes), [], 0
+                tokens = reader.take(np.arange(len(reader)))
                 for doc_id, end in zip(doc_ids, ends.tolist()):
-                    ids = reader.take(np.arange(start, end))
-                    rows.append((doc_id, base + start, *values(ids)))
+                    rows.append((doc_id, base + start, *values(tokens[start:end])))
                     start = end
                 out = pd.DataFrame(rows, columns=["doc_id", "start", *names])
                 out["doc_id"] = pd.array([None if pd.isna(d) else int(d) for d in doc_ids], dtype="Int64")

@@ -17,6 +17,7 @@ from stratarates.llm.tokens import TextEncoder, library_encode, tokenizer_text
 ODD = [
     "", " ", "a  b", "a   b \n c", "\n\n  x\t y", "see <|endoftext|>  there<|endoftext|>", "it's WE'LL 'd '' 1234 1,2",
     "    def f():\n        return  1\n\n\n", "日本語のテキスト 😀😀 é ΣΑΣ", "\x1c\x1d a\x1cb", "a\r\nb c \x85 d", "aaaaaaaaaaaa hahahahaha !!!!!!",
+    "İ. İ,$$ x İ''", "J\u030c j\u030c. \u0958! word$$$ Word_ isn't''", "x" * 200 + ". " + "ab" * 100,
 ]
 
 
