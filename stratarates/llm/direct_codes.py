@@ -152,5 +152,6 @@ def _documents(spark: SparkSession, path: str, columns: str, values) -> DataFram
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
     bases = parts.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    placed = files.join(bases, "part").select((F.col("_before") + F.col("first")).alias("base"), "doc_ids", "ends", "codes")
+    # There is one base per task that wrote files.
+    placed = files.join(F.broadcast(bases), "part").select((F.col("_before") + F.col("first")).alias("base"), "doc_ids", "ends", "codes")
     return placed.mapInPandas(read, f"doc_id long, start long, {columns}")
