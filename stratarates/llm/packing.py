@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,8 @@ from stratarates.llm.tokens import worker_encoder
 
 #: Pieces that one differencing run splits; a run fills about a hundred windows.
 GROUP = 512
+#: Words in a worker's encoder table, which stays in memory after the task.
+TABLE_SIZE = 150_000
 
 
 def difference(sizes: list[int], n_windows: int) -> list[tuple[int, list[int]]]:
@@ -79,7 +82,7 @@ def pack_documents(
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = worker_encoder(tokenizer_json, drop_space=True), end_id.to_bytes(4, "little")
+        encode, end = worker_encoder(tokenizer_json, drop_space=True, size=TABLE_SIZE), end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         names = [column.split()[0] for column in PIECES.split(", ")]
         out, waiting = [], []
@@ -121,6 +124,7 @@ def pack_documents(
         spread()
         if out:
             yield flush()
+        pa.default_memory_pool().release_unused()
 
     columns = docs.select(docs["doc_id"].cast("string").alias("doc_id"), "text")
     return columns.mapInPandas(rows, PIECES)

@@ -113,9 +113,9 @@ def library_encode(tokenizer_json: str) -> Callable[[str], Sequence[int]]:
 
 
 @cache
-def worker_encoder(tokenizer_json: str, drop_space: bool = False) -> TextEncoder:
+def worker_encoder(tokenizer_json: str, drop_space: bool = False, size: int = TABLE_SIZE) -> TextEncoder:
     """The library's encoder; all tasks of a worker process share its table."""
-    return TextEncoder(library_encode(tokenizer_json), drop_space)
+    return TextEncoder(library_encode(tokenizer_json), drop_space, size)
 
 
 def tokenizer_text(path: str) -> str:

@@ -74,6 +74,7 @@ def small_batches(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows].reset_index(drop=True)
+    pa.default_memory_pool().release_unused()  # the worker lives on after its task
 
 
 def split_words(column: pa.Array, lower: bool = False) -> Words:
