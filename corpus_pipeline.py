@@ -19,8 +19,15 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts without letters and those that resemble no known language."""
-    found = language.language_column("text", queries.language_model(docs))
+    """Drop texts without letters and those that resemble no known language.
+
+    All labelled documents teach the languages.  Where they teach none, every
+    text that has a letter is kept.
+    """
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.language_column("text", model)
     known = (F.col("_found.lang_pred") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
     return docs.withColumn("_found", found).where(known).select(*docs.columns)
 

@@ -24,3 +24,9 @@ def test_stages_accept_an_empty_table(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    rows = [(1, "A clean text without a label."), (2, "Ещё один текст."), (3, "12 !? 34"), (4, None)]
+    docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == {1, 2}
