@@ -16,20 +16,29 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from stratarates.llm.tables import stored
+from stratarates.llm.words import small_batches
+
 UNKNOWN = "und"
 SLOTS_LOG2 = 20
 _SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 _LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 19
+_SCANT = 10_000  # grams of a language with so few texts that each one counts
+_DRAW = 1 << 40  # hashes are drawn in steps this fine
 _CLASS = np.full(256, 32, dtype=np.uint32)  # everything but letters is a space
 _CLASS[97:123] = np.arange(97, 123)
 _CLASS[128:] = np.arange(128, 256)
 
 
 class LanguageFilter(NamedTuple):
-    """Languages in bit order, the slots, and how full each language's are."""
+    """Languages in bit order, the slots, and how full each language's are.
+
+    ``slots`` has a row of 64-bit words for every 64 languages.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -50,22 +59,25 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
 
 
 def learn_languages(
-    docs: DataFrame, max_docs: int = 20_000, least_count: int = 3, typical: float = 0.3
+    docs: DataFrame, max_docs: int = 5_000, least_count: int = 3, typical: float = 0.3
 ) -> LanguageFilter:
     """Build the filter from the columns text and lang.
 
-    About ``max_docs`` documents, chosen by a hash of their text, are counted;
-    that bounds the grams that reach the driver.  Rows without a text or a language
-    teach nothing.  A gram belongs to every language that uses it at least
+    Of every language about ``max_docs`` distinct texts, chosen by a hash, are
+    counted, so a rare language is learned as well beside a large one as alone.
+    Rows without a text or a language teach nothing.  Grams seen less than
+    ``least_count`` times are left out, but fewer will do for a language with
+    little text.  A gram belongs to every language that uses it at least
     ``typical`` times as often as the language that uses it most, so foreign
-    passages inside documents do no harm.  Up to 64 languages are supported.
+    passages inside documents do no harm.
     """
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
-    share = min(1.0, max_docs / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))  # one row per language
+    drawn = F.pmod(F.xxhash64("text"), F.lit(_DRAW)) < F.lit(_DRAW) * (max_docs / F.col("n_texts"))
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for lang, texts in batch.groupby("lang")["text"]:
                 found = [np.unique(g, return_counts=True) for text in texts for g in grams(text)]
                 if found:
@@ -74,18 +86,25 @@ def learn_languages(
                     n = np.bincount(place, weights=counts).astype(np.int64)
                     yield pd.DataFrame({"lang": lang, "gram": codes.astype(np.int64), "n": n})
 
-    counted = sample.mapInPandas(count, "lang string, gram long, n long")
-    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count).toPandas()
-    languages = sorted(table["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError("at most 64 languages fit the filter")
-    slots = np.zeros(1 << SLOTS_LOG2, dtype=np.uint64)
-    table["rate"] = table["n"] / table.groupby("lang")["n"].transform("sum")
-    table = table[table["rate"] >= typical * table.groupby("gram")["rate"].transform("max")]
-    for bit, lang in enumerate(languages):
-        for places in _slots(table["gram"][table["lang"] == lang].to_numpy()):
-            slots[places] |= np.uint64(1 << bit)
-    fill = np.array([np.mean(slots >> np.uint64(bit) & np.uint64(1)) for bit in range(len(languages))])
+    counted = stored(sample.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
+    least = F.least(F.lit(least_count), F.ceil(F.col("total") / _SCANT))
+    rates = counted.join(F.broadcast(totals), "lang").where(F.col("n") >= least).withColumn("rate", F.col("n") / F.col("total"))
+    most = F.max("rate").over(W.partitionBy("gram"))
+    table = rates.withColumn("most", most).where(F.col("rate") >= typical * F.col("most")).select("lang", "gram").toArrow()
+    names = table["lang"].combine_chunks().dictionary_encode()
+    owners, codes = names.indices.to_numpy(zero_copy_only=False), table["gram"].to_numpy()
+    languages = sorted(names.dictionary.to_pylist())
+    slots = np.zeros((-(-len(languages) // 64), 1 << SLOTS_LOG2), dtype=np.uint64)
+    fill = np.zeros(len(languages))
+    order = np.argsort(owners, kind="stable")
+    ends = np.cumsum(np.bincount(owners, minlength=len(languages)))
+    for lang, own in zip(names.dictionary.to_pylist(), np.split(codes[order], ends[:-1])):
+        number = languages.index(lang)
+        word, bit = slots[number // 64], np.uint64(number % 64)
+        for places in _slots(own):
+            word[places] |= np.uint64(1) << bit
+        fill[number] = np.mean(word >> bit & np.uint64(1))
     return LanguageFilter(languages, slots, fill)
 
 
@@ -95,9 +114,12 @@ def identify(text: str | None, model: LanguageFilter) -> tuple[str, float]:
         return UNKNOWN, 0.0
     hits, total = np.zeros(len(model.languages)), 0
     for codes in grams(text):
-        a, b, c = (model.slots[places] for places in _slots(codes))
-        found = a & b & c
-        hits += [np.count_nonzero(found & np.uint64(1 << bit)) for bit in range(len(hits))]
+        places = _slots(codes)
+        for first, word in zip(range(0, len(hits), 64), model.slots):
+            a, b, c = (word[p] for p in places)
+            found = a & b & c
+            own = hits[first : first + 64]
+            own += [np.count_nonzero(found & np.uint64(1 << bit)) for bit in range(len(own))]
         total += len(codes)
     wrong = model.fill ** len(_SEEDS)
     share = np.clip((hits / max(total, 1) - wrong) / (1 - wrong), 0, 1)

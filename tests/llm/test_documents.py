@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import zlib
 
 import numpy as np
@@ -90,3 +91,14 @@ def test_language_and_quality_of_odd_texts(spark, data_root):
     assert language.learn_languages(docs.limit(0)).languages == []
     untaught = quality.learn_quality(docs.limit(0).withColumn("quality", F.lit(1)))
     assert np.allclose(quality.score_texts(pa.array(["", None, "x" * 3_000_000]), untaught), 0.5)
+
+
+def test_rare_and_many_languages_are_learned(spark):
+    from stratarates.llm import language
+
+    rnd = random.Random(4)  # made-up languages, each with words of its own
+    words = {f"l{i:02}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for i in range(70)}
+    rows = [(" ".join(rnd.choices(own, k=40)), lang) for lang, own in words.items() for _ in range(2000 if lang == "l00" else 4)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=20)
+    assert model.languages == sorted(words)
+    assert all(language.identify(" ".join(own), model)[0] == lang for lang, own in words.items())

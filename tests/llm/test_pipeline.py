@@ -30,3 +30,9 @@ def test_unlabelled_documents_pass_the_language_stage(spark):
     rows = [(1, "A clean text without a label."), (2, "Ещё один текст."), (3, "12 !? 34"), (4, None)]
     docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_a_language_with_one_short_document_passes_the_language_stage(spark):
+    rows = [(i, f"the house number {i} and the garden of the house", "en") for i in range(50)]
+    docs = spark.createDataFrame([*rows, (50, "Ещё один", "ru"), (51, "12 !?", "ru")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()} == set(range(51))
