@@ -139,13 +139,18 @@ def fit(lines: Lines, label: np.ndarray, steps: int = 150, rate: float = 0.3, de
 def learn_quality(docs: DataFrame, max_docs: int = 5_000, max_chars: int = 20_000) -> QualityModel:
     """Fit the field from the columns text and quality (1 good, 0 bad).
 
-    Lines take the label of their document.  About ``max_docs`` labelled texts of
+    Lines take the label of their document.  About ``max_docs`` distinct texts of
     at most ``max_chars`` characters, chosen by a hash, are used; both bound
-    what reaches the driver.  With no labelled text every score is 0.5.
+    what reaches the driver.  Copies of a text count once, with the mean of
+    their labels.  With no labelled text every score is 0.5.  Where docs is a
+    join, a column ``text_hash`` made before it spares moving texts to count them.
     """
-    known = docs.where(F.col("quality").isin(0, 1) & (F.char_length("text") <= max_chars)).select("text", "quality")
-    share = min(1.0, max_docs / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).toPandas()
+    known = docs.where(F.col("quality").isin(0, 1) & (F.char_length("text") <= max_chars))
+    if "text_hash" not in docs.columns:
+        known = known.withColumn("text_hash", F.xxhash64("text"))
+    share = min(1.0, max_docs / max(known.agg(F.approx_count_distinct("text_hash")).first()[0], 1))
+    drawn = known.where(F.pmod("text_hash", F.lit(1 << 40)) < int(share * (1 << 40)))
+    sample = drawn.groupBy("text").agg(F.avg("quality").alias("quality")).toPandas()
     if sample.empty:
         return QualityModel(np.zeros(17), 0.0)
     return fit(line_features(pa.array(sample["text"], pa.string())), sample["quality"].to_numpy(float))

@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """Quality learned from the labelled documents that are not held out."""
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    texts = docs.where(_remainder(5) != 0).select("doc_id", "text")
+    texts = docs.where(_remainder(5) != 0).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     return quality.learn_quality(texts.join(known, "doc_id"))
 
 

@@ -102,3 +102,9 @@ def test_rare_and_many_languages_are_learned(spark):
     model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_docs=20)
     assert model.languages == sorted(words)
     assert all(language.identify(" ".join(own), model)[0] == lang for lang, own in words.items())
+
+
+def test_copies_of_a_text_teach_quality_once(spark, monkeypatch):
+    rows = [("the same line", 0)] * 300 + [("the same line", 1)] * 100 + [(f"line number {i}", 1) for i in range(100)]
+    monkeypatch.setattr(quality, "fit", lambda lines, label: sorted(label))
+    assert quality.learn_quality(spark.createDataFrame(rows, "text string, quality int")) == [0.25] + [1.0] * 100
