@@ -122,7 +122,8 @@ def crosswalk_table(ws: Workspace) -> DataFrame:
         pages = read_source(ws.spark, ws.source_dir, "code_pages")
         return crosswalk(cells_table(ws), pages)
 
-    return ws.table("crosswalk", build)
+    # Lists that disagree about an area would multiply its counts.
+    return ws.table("crosswalk", build, key=["area_code"])
 
 
 def build_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:

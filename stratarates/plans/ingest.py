@@ -28,6 +28,9 @@ from stratarates.operators.versions import (
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
 
+# Where daily counts come from: rows published and revised by reporting units,
+# or the finished export of all units together.
+PUBLISHED, EXPORT = "daily_counts", "daily_export"
 # Counted days more than this many days before the table's last day mark an
 # area as stale.
 STALE_DAYS = 14
@@ -68,6 +71,14 @@ def current_table(ws: Workspace) -> DataFrame:
     return key_table(ws).select(*CURRENT_COLUMNS)
 
 
+def counted_days(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
+    """Daily counts to add up: the current published rows, or every valid row
+    of the finished export, which has no versions."""
+    if counts == PUBLISHED:
+        return current_table(ws)
+    return split_valid(read_source(ws.spark, ws.source_dir, counts))[0]
+
+
 def ingest_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current daily counts: the latest valid version of every key."""
     ws = Workspace.of(spark, source_dir)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratarates.functions.text import trim_space
+from stratarates.operators.joins import assert_unique
 from stratarates.plans.deaths import excess_table
+from stratarates.plans.ingest import PUBLISHED
 from stratarates.plans.population import (
     REFERENCE_REGION,
     national_standard_table,
@@ -37,10 +39,11 @@ def aligned_excess(excess: DataFrame, weeks: DataFrame) -> DataFrame:
     )
 
 
-def align_table(ws: Workspace) -> DataFrame:
-    return ws.table(
-        "aligned_excess", lambda: aligned_excess(excess_table(ws), calendar(region_weekly_table(ws)))
-    )
+def align_table(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
+    def build() -> DataFrame:
+        return aligned_excess(excess_table(ws), calendar(region_weekly_table(ws, counts)))
+
+    return ws.table(f"aligned_excess_{counts}", build)
 
 
 def panel_rows(
@@ -71,18 +74,13 @@ def panel_rows(
     return stacked.join(names, "region_code", "left").select(*PANEL_COLUMNS)
 
 
-def assert_unique(df: DataFrame, key: list[str]) -> None:
-    """Fail when two rows share ``key``."""
-    dup = df.groupBy(*key).count().filter(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError(f"key {key} is not unique")
-
-
-def panel_table(ws: Workspace, reference_region: str = REFERENCE_REGION) -> DataFrame:
+def panel_table(
+    ws: Workspace, reference_region: str = REFERENCE_REGION, counts: str = PUBLISHED
+) -> DataFrame:
     def make(path: str) -> DataFrame:
         rows = panel_rows(
-            surveillance_table(ws, reference_region),
-            align_table(ws),
+            surveillance_table(ws, reference_region, counts),
+            align_table(ws, counts),
             national_standard_table(ws),
             reference_standard_table(ws, reference_region),
             read_source(ws.spark, ws.source_dir, "regions"),
@@ -92,7 +90,7 @@ def panel_table(ws: Workspace, reference_region: str = REFERENCE_REGION) -> Data
         assert_unique(panel, PANEL_KEY)
         return panel
 
-    return ws.product(f"panel_{reference_region}", make)
+    return ws.product(f"panel_{counts}_{reference_region}", make)
 
 
 def align_to_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,8 +25,17 @@ def _stage(name: str) -> tuple[list[str], str]:
     return uses, body.strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
-    """One SQL query for stage ``name`` with its stages as common table expressions."""
+def export_sql(name: str) -> str:
+    """Like ``reference_sql``, with the rows of the finished daily export in
+    place of the current published counts."""
+    return reference_sql(name, {"current_daily_counts": "export_days"})
+
+
+def reference_sql(name: str, instead: dict[str, str] | None = None) -> str:
+    """One SQL query for stage ``name`` with its stages as common table expressions.
+
+    ``instead`` names stages whose place another one takes."""
+    swaps = instead or {}
     order: list[str] = []
     seen: set[str] = set()
 
@@ -34,11 +43,10 @@ def reference_sql(name: str) -> str:
         if stage in seen:
             return
         seen.add(stage)
-        for dep in _stage(stage)[0]:
+        for dep in _stage(swaps.get(stage, stage))[0]:
             visit(dep)
         order.append(stage)
 
     visit(name)
-    ctes = [f"{s} AS (\n{_stage(s)[1]}\n)" for s in order[:-1]]
-    body = _stage(name)[1]
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
+    ctes = [f"{s} AS (\n{_stage(swaps.get(s, s))[1]}\n)" for s in order]
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM {name}"

@@ -16,7 +16,7 @@ from stratarates.functions.text import leading_int
 from stratarates.operators.joins import lookup_join
 from stratarates.operators.redistribute import share_unknown, share_unknown_by_totals
 from stratarates.plans.codes import crosswalk_table
-from stratarates.plans.ingest import current_table
+from stratarates.plans.ingest import PUBLISHED, counted_days, current_table
 from stratarates.plans.population import (
     EXCLUDED_REGIONS,
     REFERENCE_REGION,
@@ -59,8 +59,8 @@ def weekly_counts(current: DataFrame) -> DataFrame:
     )
 
 
-def weekly_table(ws: Workspace) -> DataFrame:
-    return ws.table("weekly_counts", lambda: weekly_counts(current_table(ws)))
+def weekly_table(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
+    return ws.table(f"weekly_counts_{counts}", lambda: weekly_counts(counted_days(ws, counts)))
 
 
 def weekly_long(weekly: DataFrame) -> DataFrame:
@@ -113,8 +113,8 @@ def redistribution_cascade(weekly: DataFrame, steps: int = 3) -> DataFrame:
     return unknown_area_shared(out).select(*OUTPUT, "age", "measure", "value")
 
 
-def cascade_table(ws: Workspace) -> DataFrame:
-    return ws.table("area_weekly_shared", lambda: redistribution_cascade(weekly_table(ws)))
+def cascade_table(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
+    return ws.table(f"area_weekly_shared_{counts}", lambda: redistribution_cascade(weekly_table(ws, counts)))
 
 
 def regional_counts(area_counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -125,11 +125,17 @@ def regional_counts(area_counts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     ).select("region_code", "iso_year", "iso_week", "week_start", "sex", "age", "measure", "value")
 
 
-def region_weekly_table(ws: Workspace) -> DataFrame:
+def region_weekly_table(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
     def build() -> DataFrame:
-        return regional_counts(cascade_table(ws), crosswalk_table(ws))
+        return regional_counts(cascade_table(ws, counts), crosswalk_table(ws))
 
-    return ws.table("region_weekly_counts", build)
+    return ws.table(f"region_weekly_counts_{counts}", build)
+
+
+def with_sex_names(counts: DataFrame) -> DataFrame:
+    """Sex codes of the daily counts written as the panel writes them."""
+    names = F.create_map(*[F.lit(x) for kv in SEX_NAMES.items() for x in kv])
+    return counts.withColumn("sex", F.coalesce(names[F.col("sex")], F.col("sex")))
 
 
 def surveillance_rates(
@@ -139,8 +145,7 @@ def surveillance_rates(
     reference: DataFrame,
 ) -> DataFrame:
     """Attach population, rate and both standard weights on the 10-year grid."""
-    sex_map = F.create_map(*[F.lit(x) for kv in SEX_NAMES.items() for x in kv])
-    counts = region_counts.withColumn("sex", F.coalesce(sex_map[F.col("sex")], F.col("sex")))
+    counts = with_sex_names(region_counts)
     pop = region_pop.filter(F.col("grid") == "10y").select(
         "region_code", "sex", F.col("age_band").alias("age"), "population"
     )
@@ -171,16 +176,18 @@ def surveillance_rates(
     )
 
 
-def surveillance_table(ws: Workspace, reference_region: str = REFERENCE_REGION) -> DataFrame:
+def surveillance_table(
+    ws: Workspace, reference_region: str = REFERENCE_REGION, counts: str = PUBLISHED
+) -> DataFrame:
     def build() -> DataFrame:
         return surveillance_rates(
-            region_weekly_table(ws),
+            region_weekly_table(ws, counts),
             region_population_table(ws),
             national_standard_table(ws),
             reference_standard_table(ws, reference_region),
         )
 
-    return ws.table(f"surveillance_{reference_region}", build)
+    return ws.table(f"surveillance_{counts}_{reference_region}", build)
 
 
 def weekly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,8 +279,7 @@ def unknown_attribute_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 def area_standardized_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly age-sex-standardized rates per area under the national standard."""
     ws = Workspace.of(spark, source_dir)
-    sex_map = F.create_map(*[F.lit(x) for kv in SEX_NAMES.items() for x in kv])
-    counts = cascade_table(ws).withColumn("sex", F.coalesce(sex_map[F.col("sex")], F.col("sex")))
+    counts = with_sex_names(cascade_table(ws))
     numbers = crosswalk_table(ws).select(F.col("area_code").alias("area"), "area_no")
     pop = population_table(ws).filter(F.col("grid") == "10y").select(
         "area_no", "sex", F.col("age_band").alias("age"), "population"

@@ -19,6 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratarates.operators.joins import assert_unique
+from stratarates.sources.tables import SCHEMAS
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints, from the session."""
@@ -33,9 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _content_state(spark: SparkSession, source_dir: str) -> tuple:
-    """Changes whenever a file of the folder is added, removed or rewritten."""
+    """Changes whenever a file of a source table is added, removed or rewritten."""
+    tables = f"{source_dir.rstrip('/')}/{{{','.join(SCHEMAS)}}}.parquet"
     try:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
     except AnalysisException:  # no such folder yet
         return ()
     state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
@@ -77,8 +81,10 @@ class Workspace:
         name: str,
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
+        key: list[str] | None = None,
     ) -> DataFrame:
-        """Return product ``name``, writing ``build()`` on first use."""
+        """Return product ``name``, writing ``build()`` on first use.  With
+        ``key``, rows that share it are an error."""
 
         def make(path: str) -> DataFrame:
             df = build()
@@ -86,7 +92,10 @@ class Workspace:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            rows = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            if key:
+                assert_unique(rows, key)
+            return rows
 
         return self.product(name, make)
 

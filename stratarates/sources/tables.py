@@ -17,6 +17,10 @@ SCHEMAS: dict[str, str] = {
         "num_hosp BIGINT, num_icu BIGINT, num_deaths BIGINT, unit_id BIGINT, "
         "published_at TIMESTAMP"
     ),
+    "daily_export": (
+        "area STRING, sex STRING, age_group STRING, day DATE, num_cases BIGINT, "
+        "num_hosp BIGINT, num_icu BIGINT, num_deaths BIGINT"
+    ),
     "population_raw": (
         "age_label STRING, area_label STRING, sex_label STRING, period STRING, total STRING"
     ),

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = ["regions", "code_pages", "daily_counts", "population_raw", "deaths_observed_raw", "deaths_history"]
+SOURCE_TABLES = ["regions", "code_pages", "daily_counts", "daily_export", "population_raw", "deaths_observed_raw", "deaths_history"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

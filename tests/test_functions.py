@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stratarates.functions.numeric import age_band, ratio, strict_sum
 from stratarates.functions.periods import assign_period, iso_week, iso_year, monday_of_iso_week, week_monday
 from stratarates.functions.text import clean_code, leading_int, parse_grouped_number, rtrim_space, trim_space
-from stratarates.plans.reports import WAVE_BREAKS, WAVE_LABELS
+from stratarates.plans.reports import WAVE_BREAKS
 
 
 def test_grouped_numbers(spark):
@@ -45,7 +45,7 @@ def test_waves_are_left_closed(spark):
     df = spark.createDataFrame(
         [(dt.date(2020, 11, 29),), (dt.date(2020, 11, 30),), (dt.date(2021, 3, 1),), (dt.date(2021, 6, 14),)], "d DATE"
     )
-    got = [r[0] for r in df.select(assign_period("d", WAVE_BREAKS, WAVE_LABELS)).collect()]
+    got = [r[0] for r in df.select(assign_period("d", WAVE_BREAKS, ["W1", "W2", "W3", "W4"])).collect()]
     assert got == ["W2", "W3", "W4", None]
 
 
