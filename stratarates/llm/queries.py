@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratarates.llm import codec, direct_codes, filter_audit, fingerprints, language, near_text, near_vectors, packing, passages, quality, sharding
+from stratarates.llm import codec, direct_codes, filter_audit, fingerprints, language, near_text, near_vectors, packing, passages, quality, resampling, sharding
 from stratarates.llm.tables import source
 from stratarates.llm.tokens import tokenizer_text
 from stratarates.plans.workspace import shared_folder
@@ -102,3 +102,8 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """What five text filters remove in each of their 120 orders, per source."""
     return filter_audit.audit_text_filters(source(spark, source_dir, "documents"), source(spark, source_dir, "labels"))
+
+
+def target_resample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents drawn by how much they resemble the benchmark texts."""
+    return resampling.resample(source(spark, source_dir, "documents"), source(spark, source_dir, "benchmark"))

@@ -77,18 +77,19 @@ def small_batches(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator
     pa.default_memory_pool().release_unused()  # the worker lives on after its task
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; with ``lower``, A-Z count as a-z."""
+def split_words(column: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of every text; with ``lower``, A-Z count as a-z.  ``gaps`` tells of
+    every byte whether it separates words."""
     data, offsets = text_bytes(column)
     found, at = [], 0
     while at < len(data):
         end = min(at + PIECE_BYTES, len(data))
         while end < len(data):  # a piece ends after a space, so no word is cut
-            gap = np.flatnonzero(_SPACE[data[end : end + PIECE_BYTES]])
+            gap = np.flatnonzero(gaps[data[end : end + PIECE_BYTES]])
             end = end + int(gap[0]) + 1 if len(gap) else min(end + PIECE_BYTES, len(data))
             if len(gap):
                 break
-        found.append(_piece_words(data[at:end], at, offsets, lower))
+        found.append(_piece_words(data[at:end], at, offsets, lower, gaps))
         at = end
     if not found:
         none = np.zeros(0, dtype=np.int64)
@@ -96,8 +97,8 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     return Words(*(np.concatenate(part) for part in zip(*found)))
 
 
-def _piece_words(piece: np.ndarray, at: int, offsets: np.ndarray, lower: bool) -> Words:
-    word = ~_SPACE[piece]
+def _piece_words(piece: np.ndarray, at: int, offsets: np.ndarray, lower: bool, gaps: np.ndarray) -> Words:
+    word = ~gaps[piece]
     first = np.zeros(len(piece) + 1, dtype=bool)  # where a text begins
     lo, hi = np.searchsorted(offsets, (at, at + len(piece)))
     first[offsets[lo : hi + 1][offsets[lo : hi + 1] <= at + len(piece)] - at] = True
