@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratarates.llm import codec, direct_codes, filter_audit, fingerprints, language, near_text, near_vectors, packing, passages, quality, resampling, sharding
+from stratarates.llm import codec, direct_codes, filter_audit, fingerprints, language, near_text, near_vectors, neighbours, packing, passages, quality, resampling, sharding
 from stratarates.llm.tables import source
 from stratarates.llm.tokens import tokenizer_text
 from stratarates.plans.workspace import shared_folder
@@ -107,3 +107,9 @@ def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def target_resample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents drawn by how much they resemble the benchmark texts."""
     return resampling.resample(source(spark, source_dir, "documents"), source(spark, source_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest embeddings of every one whose vec_id is divisible by 50."""
+    vectors = source(spark, source_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
