@@ -9,9 +9,10 @@ How many leaves to visit is calibrated.  For some sample queries all vectors are
 compared, which tells how far down each one's list the leaves of its true
 neighbours stand.  Visits are widened until enough of them are covered.
 
-Queries and vectors meet in cells: a leaf's vectors and its queries are each dealt
-into blocks of bounded size, and every pair of blocks is a unit of work that
-returns only the best few per query.
+Leaves lie side by side in the order of the tree, cut into bins of equal size, so
+neighbouring leaves mostly share a bin and a crowded leaf fills several.  A query
+goes once to every bin that holds leaves it visits, and only its best few rows
+leave the bin.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ LEAF_ROWS = 500  # rows that a leaf is meant to hold
 LEAST_SAMPLE = 8  # sampled vectors that a leaf is cut down to
 MOST_SAMPLED = 20_000  # vectors that the tree is fitted on
 CALIBRATION_QUERIES = 200
-TARGET_RECALL = 0.98
-BLOCK = 1024
+TARGET_RECALL = 0.95
+BIN_VALUES = 1 << 22  # numbers in the vectors of one bin
+MOST_ASKED = 4096  # queries that meet a bin in one task
+SLICE = 64  # queries compared at once
 ROUNDING = 1e-12  # cosines this close may change places when computed exactly
 
 
@@ -132,14 +135,14 @@ def _directions(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def closest(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """(number of the query, numbers of the k nearest rows, their cosines).
+def _ranked(near: np.ndarray, queries: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
+    """(query, rows, cosines) of the k best rows of every query.
 
-    A matrix product picks the rows.  Their cosines are then computed one by
-    one, so that equal vectors get equal cosines wherever they stand.
+    ``near`` holds cosines from a matrix product, -inf where a row doesn't count.
+    It picks the rows; their cosines are then computed one by one, so that equal
+    vectors get equal ones wherever they stand.
     """
-    near, out = _directions(queries) @ _directions(x).T, []
-    near[query_ids[:, None] == ids] = -np.inf  # nothing is its own neighbour
+    out = []
     for i, (q, row) in enumerate(zip(queries, near)):
         least = np.partition(row, -k)[-k] - ROUNDING if len(row) > k else -2.0
         at = np.flatnonzero(row >= max(least, -2.0))
@@ -149,6 +152,25 @@ def closest(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.n
     return out
 
 
+def _search_bin(ids: np.ndarray, x: np.ndarray, leaf: np.ndarray, asked: np.ndarray, queries: np.ndarray, leaves: list, k: int) -> pd.DataFrame:
+    """The k best rows of a bin for every query, in the leaves it visits."""
+    order = np.argsort(leaf, kind="stable")
+    ids, x, leaf = ids[order], x[order], leaf[order]
+    held, begins = np.unique(leaf, return_index=True)
+    ends, unit, out = np.append(begins[1:], len(leaf)), _directions(x), []
+    for at in range(0, len(asked), SLICE):
+        own, q = asked[at : at + SLICE], queries[at : at + SLICE]
+        visits = np.stack([np.isin(held, mine) for mine in leaves[at : at + SLICE]])
+        near, heading = np.full((len(q), len(x)), -np.inf), _directions(q)
+        for n, (begin, end) in enumerate(zip(begins, ends)):
+            who = np.flatnonzero(visits[:, n])
+            near[who, begin:end] = heading[who] @ unit[begin:end].T
+        near[own[:, None] == ids] = -np.inf  # nothing is its own neighbour
+        for i, rows, cosine in _ranked(near, q, x, ids, k):
+            out.append(pd.DataFrame({"query_id": own[i], "vec_id": ids[rows], "score": cosine}))
+    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+
 class _Index:
     """A tree for every vector length of a sample.  Vectors of a length that the
     sample lacks share one leaf."""
@@ -158,6 +180,16 @@ class _Index:
         self.trees = {length: grow_tree(_directions(x), leaf_sample) for length, (_, x) in _by_length(sample).items()}
         self.sizes: dict[int, dict[int, int]] = {}
 
+    def lay_out(self, sizes: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+        """Lay the leaves side by side: (leaf, first place, rows, rows of a bin)."""
+        laid, begin = [], {}
+        for key, n in sorted(sizes):
+            length = key >> 32
+            laid.append((key, begin.get(length, 0), n, max(1, BIN_VALUES // length)))
+            begin[length] = begin.get(length, 0) + n
+            self.sizes.setdefault(length, {})[key & 0xFFFFFFFF] = n
+        return laid
+
     def leaf(self, vectors: pd.Series) -> pd.Series:
         """The leaf of every vector, with its length in the upper half."""
         out = pd.Series([None] * len(vectors), dtype="Int64")
@@ -194,7 +226,9 @@ def _needed_visits(index: _Index, candidates: DataFrame, queries: DataFrame, k:
                 own, q = asked.get(length, (np.zeros(0, dtype=int), None))
                 if len(own):
                     ids = batch["vec_id"].to_numpy()[rows]
-                    for i, at, cosine in closest(q, sample["vec_id"].to_numpy()[own], x, ids, k):
+                    near = _directions(q) @ _directions(x).T
+                    near[sample["vec_id"].to_numpy()[own][:, None] == ids] = -np.inf
+                    for i, at, cosine in _ranked(near, q, x, ids, k):
                         yield pd.DataFrame({"query_id": own[i], "vec_id": ids[at], "leaf": batch["leaf"].to_numpy()[rows[at]], "score": cosine})
 
     true = _best(candidates.mapInPandas(compare, "query_id long, vec_id long, leaf long, score double"), k).toPandas()
@@ -231,34 +265,40 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, recal
     same = W.partitionBy("embedding").orderBy("vec_id")
     filed = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).drop("place")
     candidates = stored(filed.withColumn("leaf", leaf("embedding"))).where(F.col("leaf").isNotNull())
-    sizes = candidates.groupBy("leaf").count()
-    for key, n in sizes.collect():  # one row per leaf
-        index.sizes.setdefault(key >> 32, {})[key & 0xFFFFFFFF] = n
+    laid = index.lay_out([tuple(r) for r in candidates.groupBy("leaf").count().collect()])  # one row per leaf
     asked = queries.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).select(*columns)
     visits = _needed_visits(index, candidates, asked, k, recall)
+    bins_of = {key: range(begin // size, (begin + n - 1) // size + 1) for key, begin, n, size in laid}
 
-    walk = F.pandas_udf(lambda v: index.walk(v, visits, k + 1), "array<long>")
-    visiting = stored(asked.select("vec_id", "embedding", F.explode(walk("embedding")).alias("leaf")))
-    blocks = sizes.select("leaf", F.ceil(F.col("count") / BLOCK).alias("rows")).join(
-        visiting.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("asks")), "leaf"
-    )
-
-    def dealt(side: DataFrame, own: str, other: str, is_query: bool) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(own)
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
-        cells = side.join(F.broadcast(blocks), "leaf").select("leaf", "vec_id", "embedding", block, every)
-        return cells.select("leaf", "rows", "asks", "vec_id", "embedding", F.lit(is_query).alias("is_query"))
-
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        asks = cell["is_query"].to_numpy()
-        ids, out = cell["vec_id"].to_numpy(), []
-        ((_, x),) = _by_length(cell["embedding"]).values()  # a leaf holds one length
-        if asks.any() and not asks.all():
-            own, others = ids[asks], ids[~asks]
-            for i, at, cosine in closest(x[asks], own, x[~asks], others, k):
-                out.append(pd.DataFrame({"query_id": own[i], "vec_id": others[at], "score": cosine}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    work = dealt(candidates, "rows", "asks", False).union(dealt(visiting, "asks", "rows", True))
-    found = work.groupBy("leaf", "rows", "asks").applyInPandas(search, "query_id long, vec_id long, score double")
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for vec_id, v, leaves in zip(batch["vec_id"], batch["embedding"], index.walk(batch["embedding"], visits, k + 1)):
+                by_bin: dict[tuple[int, int], list[int]] = {}
+                for leaf in leaves:
+                    for part in bins_of.get(leaf, ()):
+                        by_bin.setdefault((leaf >> 32, part), []).append(leaf)
+                rows += [(vec_id, v, *where, own) for where, own in by_bin.items()]
+            yield pd.DataFrame(rows, columns=["vec_id", "embedding", "length", "bin", "leaves"])
+
+    kind = dict(rows.dtypes)["embedding"]
+    visiting = stored(asked.mapInPandas(visit, f"vec_id long, embedding {kind}, length long, bin long, leaves array<long>"))
+    # Of a bin that many queries visit, every part of them gets a copy.
+    parts = visiting.groupBy("length", "bin").agg(F.ceil(F.count("*") / MOST_ASKED).alias("parts"))
+    places = rows.sparkSession.createDataFrame(laid, "leaf long, begin long, n long, size long")
+    place = F.floor((F.col("begin") + F.pmod(F.xxhash64("vec_id"), F.col("n"))) / F.col("size"))
+    filled = candidates.join(F.broadcast(places), "leaf").withColumn("bin", place).withColumn("length", F.shiftright("leaf", 32))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    common = ["length", "bin", "part", "vec_id", "embedding"]
+    held = filled.join(F.broadcast(parts), ["length", "bin"]).select("*", every).select(*common, "leaf", F.lit(None).cast("array<long>").alias("leaves"))
+    dealt = visiting.join(F.broadcast(parts), ["length", "bin"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+
+    def search(group: pd.DataFrame) -> pd.DataFrame:
+        ((_, x),) = _by_length(group["embedding"]).values()  # a bin holds one length
+        row, ids = group["leaves"].isna().to_numpy(), group["vec_id"].to_numpy()
+        leaf = group["leaf"].to_numpy()[row].astype(np.int64)
+        return _search_bin(ids[row], x[row], leaf, ids[~row], x[~row], group["leaves"][~row].tolist(), k)
+
+    work = held.union(dealt.select(*common, F.lit(None).cast("long"), "leaves"))
+    found = work.groupBy("length", "bin", "part").applyInPandas(search, "query_id long, vec_id long, score double")
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

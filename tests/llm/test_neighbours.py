@@ -43,7 +43,8 @@ def test_recall_on_clustered_vectors(spark, monkeypatch):
 
 
 def test_copies_ties_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    monkeypatch.setattr(neighbours, "BIN_VALUES", 30)
+    monkeypatch.setattr(neighbours, "MOST_ASKED", 2)
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(100, 400)] + [(i, [1.0, float(i), 0.0]) for i in range(60)]
     rows += [(1000, None), (1050, [0.0, 0.0, 0.0]), (1100, [1.0, None, 1.0]), (1150, [float("nan"), 1.0, 1.0]), (1200, [float("inf"), 1.0, 1.0])]
     rows += [(1250, []), (1300, [1.0, 0.5]), (1301, [0.5, 1.0]), (1350, [1e300, 1e300, 1e-300]), (1351, [-1e300, 1e300, 0.0]), (None, [1.0, 2.0, 3.0])]
