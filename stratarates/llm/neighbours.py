@@ -43,9 +43,9 @@ ROUNDING = 1e-12  # cosines this close may change places when computed exactly
 
 @dataclass
 class Tree:
-    """Centres of the clusters, their children, and the number of each leaf."""
+    """Of every node its children, their centres, and its number if it is a leaf."""
 
-    centres: list[np.ndarray] = field(default_factory=list)
+    centres: list[np.ndarray | None] = field(default_factory=list)
     children: list[list[int]] = field(default_factory=list)
     leaf: list[int] = field(default_factory=list)
     n_leaves: int = 0
@@ -66,22 +66,23 @@ def grow_tree(sample: np.ndarray, leaf_sample: int, seed: int = 1) -> Tree:
     """Split a sample of directions until leaves hold ``leaf_sample`` of it or less."""
     tree, rng = Tree(), np.random.default_rng(seed)
 
-    def add(centre: np.ndarray, rows: np.ndarray) -> int:
+    def add(rows: np.ndarray) -> int:
         node = len(tree.centres)
-        tree.centres.append(centre)
+        tree.centres.append(None)
         tree.children.append([])
         tree.leaf.append(-1)
         if len(rows) > leaf_sample:
             centres, own = _clusters(rows, BRANCHES, rng)
             held = np.unique(own)
             if len(held) > 1:
-                tree.children[node] = [add(centres[c], rows[own == c]) for c in held]
+                tree.centres[node] = centres[held]
+                tree.children[node] = [add(rows[own == c]) for c in held]
                 return node
         tree.leaf[node] = tree.n_leaves
         tree.n_leaves += 1
         return node
 
-    add(np.zeros(sample.shape[1]), sample)
+    add(sample)
     return tree
 
 
@@ -94,7 +95,7 @@ def file_under(tree: Tree, x: np.ndarray) -> np.ndarray:
         if not below:
             out[rows] = tree.leaf[node]
             continue
-        own = (x[rows] @ np.stack([tree.centres[c] for c in below]).T).argmax(axis=1)
+        own = (x[rows] @ tree.centres[node].T).argmax(axis=1)
         todo += [(child, rows[own == i]) for i, child in enumerate(below) if (own == i).any()]
     return out
 
@@ -110,7 +111,7 @@ def best_leaves(tree: Tree, query: np.ndarray, visits: int, sizes: dict[int, int
             found.append(tree.leaf[node])
             held += sizes.get(tree.leaf[node], 0)
             continue
-        for child, near in zip(below, np.stack([tree.centres[c] for c in below]) @ query):
+        for child, near in zip(below, (tree.centres[node] @ query).tolist()):
             heapq.heappush(queue, (-near, child))
     return found
 
