@@ -4,8 +4,9 @@ A gear hash rolls over a text's words: it shifts by a quarter of its width and
 adds the next word's code, so it depends on the last four words only.  A chunk
 ends where the hash is lower than at its neighbours, which makes chunks of five
 words or more whose borders move along with the text when something is
-inserted before them.  Chunks are deduplicated by digest.  A run of repeated chunks is
-a repeated passage once it is long enough.
+inserted before them.  Chunks are deduplicated by digest, and so are pairs of
+neighbouring chunks.  A run of repeated chunks whose pairs are repeated as well is a
+repeated passage once it is long enough; familiar phrases in a new order are not.
 """
 
 from __future__ import annotations
@@ -51,14 +52,17 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             begins = np.concatenate(([0], ends[:-1]))
             place = np.arange(b - a) - np.repeat(begins, ends - begins)
             digest = np.add.reduceat(mix(words.hash[a:b] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins)
-            rows.append((np.full(len(ends), doc_id), begins, ends - begins, digest.view(np.int64)))
+            before = np.concatenate((digest[:1], digest[:-1]))
+            pair = mix(before * np.uint64(0xD1342543DE82EF95) + digest)
+            rows.append((np.full(len(ends), doc_id), begins, ends - begins, digest.view(np.int64), pair.view(np.int64)))
         if rows:
             parts = [np.concatenate(part) for part in zip(*rows)]
-            yield pd.DataFrame(dict(zip(("doc_id", "word", "n_words", "digest"), parts)))
+            yield pd.DataFrame(dict(zip(("doc_id", "word", "n_words", "digest", "pair"), parts)))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Passages of at least ``least_words`` words that an earlier text has.
+    """Passages of at least ``least_words`` words that occurred before, in a text of a
+    smaller doc_id or earlier in the same text.
 
     Returns doc_id, first_word and n_words of every repeat, counted in words of
     the text, and ``source_ids``, the documents that first had its chunks.  The
@@ -67,14 +71,18 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     a doc_id count as one document, whose texts do not repeat each other.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    chunks = stored(rows.mapInPandas(_chunks, "doc_id long, word long, n_words long, digest long"))
+    chunks = stored(rows.mapInPandas(_chunks, "doc_id long, word long, n_words long, digest long, pair long"))
     firsts = (
         chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("digest", "first")
     )
-    again = chunks.join(firsts, "digest").where(F.struct("doc_id", "word") != F.col("first"))
+    place = F.struct("doc_id", "word")
+    known = chunks.join(firsts, "digest")
+    pairs = known.groupBy("pair").agg(F.min(place).alias("first_pair"))
+    again = known.where(place != F.col("first")).join(pairs, "pair")
     by_place = W.partitionBy("doc_id").orderBy("word")
-    fresh = F.coalesce(F.lag(F.col("word") + F.col("n_words")).over(by_place) != F.col("word"), F.lit(True))
+    follows = F.lag(F.col("word") + F.col("n_words")).over(by_place) == F.col("word")
+    fresh = ~F.coalesce(follows & (place != F.col("first_pair")), F.lit(False))
     runs = again.withColumn("fresh", fresh.cast("long")).withColumn("run", F.sum("fresh").over(by_place))
     passages = runs.groupBy("doc_id", "run").agg(
         F.min("word").alias("first_word"), F.sum("n_words").alias("n_words"), F.collect_set("first.doc_id").alias("source_ids")
@@ -90,7 +98,6 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     cuts = passages.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("_cuts"))
 
-    @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out = texts.copy()
         for i, own in enumerate(spans):
@@ -104,6 +111,8 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out.iloc[i] = b"".join([*parts, data[at:]]).decode()
         return out
 
+    # Filter and length below read the result.  Were it deterministic, Spark would cut once for each of them.
+    cut = F.pandas_udf(cut, "string").asNondeterministic()
     joined = docs.join(cuts, F.col("doc_id") == F.col("_doc"), "left")
     text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut("text", "_cuts"))
     joined = joined.withColumn("text", text)

@@ -101,3 +101,23 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert {i: got[i].component_id for i in ids} == _reachable(ids, links)
     assert [got[i].n_links for i in ids] == (near.sum(axis=1) - 1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(300, 306))
+
+
+def test_familiar_phrases_in_a_new_order_are_no_passage(spark, vocabulary):
+    rng = random.Random(8)
+    phrases = [[rng.choice(vocabulary) for _ in range(14)] for _ in range(12)]
+    fill = lambda n: [rng.choice(vocabulary) for _ in range(n)]
+    texts = [(i, " ".join(fill(30) + phrase + fill(30))) for i, phrase in enumerate(phrases)]
+    mixed = " ".join(w for phrase in rng.sample(phrases, 12) for w in phrase)
+    docs = spark.createDataFrame([*texts, (100, mixed), (101, mixed), (102, texts[3][1] + " " + texts[3][1])], "doc_id long, text string")
+    found = {(r.doc_id, r.first_word): r.n_words for r in passages.repeated_passages(docs).collect()}
+    assert {doc for doc, _ in found} == {101, 102} and found[101, 0] == 12 * 14
+    assert sum(n for (doc, _), n in found.items() if doc == 102) >= 110
+
+
+def test_texts_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d", 7)], "doc_id long, text string, n_chars long")
+    spans = spark.createDataFrame([(1, 1, 2)], "doc_id long, first_word long, n_words long")
+    result = passages.without_passages(docs, spans)
+    assert [tuple(r) for r in result.collect()] == [(1, "a d", 3)]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
