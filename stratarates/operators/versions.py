@@ -83,52 +83,3 @@ def key_versions(valid: DataFrame) -> DataFrame:
 def current_rows(valid: DataFrame) -> DataFrame:
     """The current table: latest version per key with its version count."""
     return key_versions(valid).select(*CURRENT_COLUMNS)
-
-
-def merge_current(current: DataFrame, batch_valid: DataFrame) -> DataFrame:
-    """Upsert newly published valid rows into a current table.
-
-    For each key, versions newer than the stored one replace it and add their
-    distinct publication times to ``versions``; rows with the stored time merge
-    count by count (largest non-NULL); older rows change nothing.  Applying the
-    same batch twice therefore gives the same table, and applying batches in
-    publication order gives the table a single pass over all rows would give.
-    """
-    new = key_versions(batch_valid).select(
-        *KEY,
-        F.struct(*[F.col(c) for c in COUNTS]).alias("n_counts"),
-        F.col("published_at").alias("n_pub"),
-    )
-    # Per key, the batch's rows at the stored time and after it.
-    collapsed = collapse_versions(batch_valid)
-    old = current.select(
-        *KEY,
-        F.struct(*[F.col(c) for c in COUNTS]).alias("o_counts"),
-        F.col("published_at").alias("o_pub"),
-        F.col("versions").alias("o_versions"),
-    )
-    rel = collapsed.join(old.select(*KEY, "o_pub"), on=KEY, how="left")
-    newer = rel.groupBy(*KEY).agg(
-        F.count(F.when(F.col("o_pub").isNull() | (F.col("published_at") > F.col("o_pub")), 1))
-        .cast("int")
-        .alias("added"),
-        *[
-            F.max(F.when(F.col("published_at") == F.col("o_pub"), F.col(c))).alias(f"same_{c}")
-            for c in COUNTS
-        ],
-    )
-    merged = old.join(new, on=KEY, how="full").join(newer, on=KEY, how="left")
-    take_new = F.col("o_pub").isNull() | (F.col("n_pub") > F.col("o_pub"))
-    return merged.select(
-        *KEY,
-        *[
-            F.when(take_new, F.col(f"n_counts.{c}"))
-            .otherwise(F.greatest(F.col(f"o_counts.{c}"), F.col(f"same_{c}")))
-            .alias(c)
-            for c in COUNTS
-        ],
-        F.when(take_new, F.col("n_pub")).otherwise(F.col("o_pub")).alias("published_at"),
-        (F.coalesce(F.col("o_versions"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0)))
-        .cast("int")
-        .alias("versions"),
-    )

@@ -27,6 +27,7 @@ from stratarates.operators.versions import (
 )
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
+from stratarates.streaming.published import merge_published
 
 # Where daily counts come from: rows published and revised by reporting units,
 # or the finished export of all units together.
@@ -79,8 +80,15 @@ def counted_days(ws: Workspace, counts: str = PUBLISHED) -> DataFrame:
     return split_valid(read_source(ws.spark, ws.source_dir, counts))[0]
 
 
-def ingest_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current daily counts: the latest valid version of every key."""
+def ingest_daily_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Current daily counts: the latest valid version of every key.
+
+    With ``folder``, published rows are kept there across sessions, rejected ones
+    beside them, and only files that it has not seen yet are read and merged.
+    Without it, the table lasts as long as the session.
+    """
+    if folder:
+        return current_rows(merge_published(spark, source_dir, folder)[0])
     ws = Workspace.of(spark, source_dir)
     quarantine_table(ws)
     return current_table(ws)

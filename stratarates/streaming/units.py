@@ -1,10 +1,7 @@
 """First publication of each reporting unit, from the stream of daily rows.
 
-A streaming aggregate keeps, per unit, the earliest (published_at, area) and
-the number of rows with an area, in Spark's fault-tolerant state store.  Each
-micro-batch emits the units it changed (update mode); units seen for the
-first time are appended to an alert log, and the unit table is upserted by
-hash bucket so a batch rewrites only the buckets it touched.
+A batch is reduced to one row per unit before it is stored; the first
+publication over all batches is then an aggregate over those few rows.
 """
 
 from __future__ import annotations
@@ -13,76 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratarates.plans.workspace import Workspace
-from stratarates.streaming.tables import table_exists
-from stratarates.streaming.weekly import daily_stream
+from stratarates.streaming.published import Attempts, daily_stream, run_batches
 
-UNIT_BUCKETS = 64
-UNITS_SCHEMA = "unit_id BIGINT, first_published TIMESTAMP, area STRING, rows_total BIGINT, bucket INT"
+UNITS_SCHEMA = "unit_id BIGINT, first_published TIMESTAMP, area STRING, rows_total BIGINT"
 
 
-def first_publications(stream: DataFrame) -> DataFrame:
-    rows = stream.filter(F.col("area").isNotNull())
+def first_publications(rows: DataFrame, n_rows: F.Column) -> DataFrame:
+    """Per unit the earliest publication, its least area, and the number of rows."""
     return rows.groupBy("unit_id").agg(
-        F.min(F.struct("published_at", "area")).alias("first"),
-        F.count(F.lit(1)).alias("rows_total"),
-    ).select(
-        "unit_id",
-        F.col("first.published_at").alias("first_published"),
-        F.col("first.area").alias("area"),
-        "rows_total",
-    )
+        F.min(F.struct("first_published", "area")).alias("first"), n_rows.alias("rows_total")
+    ).select("unit_id", "first.first_published", "first.area", "rows_total")
 
 
 def stream_new_units_alert(spark: SparkSession, source_dir: str, checkpoint: str | None = None) -> DataFrame:
     """One row per reporting unit: first publication, its area, row count."""
-    ws = Workspace.of(spark, source_dir)
-    root = checkpoint or ws.path("stream_new_units_alert")
-    table = f"{root}/units"
-    alerts = f"{root}/alerts"
-    written = {"units": table_exists(spark, table)}
+    root = checkpoint or Workspace.of(spark, source_dir).path("stream_new_units_alert")
+    seen = Attempts(spark, f"{root}/units", UNITS_SCHEMA)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("bucket", F.pmod(F.hash("unit_id"), F.lit(UNIT_BUCKETS)).cast("int"))
-        stage = f"{root}/_staging/batch={batch_id}"
-        changed.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(UNITS_SCHEMA).parquet(stage)
-        buckets = [r[0] for r in staged.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        if written["units"]:
-            old = spark.read.schema(UNITS_SCHEMA).parquet(table).filter(F.col("bucket").isin(buckets))
-        else:
-            old = spark.createDataFrame([], UNITS_SCHEMA)
-        new_units = staged.join(old.select("unit_id"), "unit_id", "left_anti")
-        (
-            new_units.select("unit_id", "first_published", "area")
-            .withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(alerts)
-        )
-        merged = old.join(staged.select("unit_id"), "unit_id", "left_anti").unionByName(staged)
-        stage2 = f"{root}/_staging/merged-batch={batch_id}"
-        merged.write.mode("overwrite").parquet(stage2)
-        (
-            spark.read.schema(UNITS_SCHEMA).parquet(stage2)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
-        written["units"] = True
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        named = batch.where(F.col("area").isNotNull()).withColumnRenamed("published_at", "first_published")
+        seen.add(first_publications(named, F.count(F.lit(1))), batch_id)
 
-    query = (
-        first_publications(daily_stream(spark, source_dir))
-        .writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(UNITS_SCHEMA).parquet(table).select(
-        "unit_id", "first_published", "area", "rows_total"
-    )
+    run_batches(daily_stream(spark, source_dir), f"{root}/_checkpoint", handle)
+    return first_publications(seen.rows(), F.sum("rows_total"))

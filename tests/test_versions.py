@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stratarates.operators.versions import CURRENT_COLUMNS, current_rows, merge_current, split_valid
+from stratarates.operators.versions import current_rows, split_valid
 from stratarates.sources.tables import SCHEMAS
 
 D = dt.date(2020, 3, 2)
@@ -52,23 +52,6 @@ def test_latest_version_with_ties(spark):
     assert cur[(3, "AA")].num_cases is None
 
 
-def test_merge_matches_single_pass_and_is_idempotent(spark):
-    daily = _daily(spark)
-    valid, _ = split_valid(daily)
-    whole = current_rows(valid)
-    empty = spark.createDataFrame([], whole.schema)
-    first = valid.filter(F.col("published_at") < ts(6))
-    later = valid.filter(F.col("published_at") >= ts(6))
-    step = merge_current(empty, first)
-    step = spark.createDataFrame(step.collect(), whole.schema)
-    done = merge_current(step, later)
-    done = spark.createDataFrame(done.collect(), whole.schema)
-    again = merge_current(done, later)
-    key = lambda rows: sorted(tuple(r) for r in rows)
-    assert key(done.select(*CURRENT_COLUMNS).collect()) == key(whole.collect())
-    assert key(again.select(*CURRENT_COLUMNS).collect()) == key(whole.collect())
-
-
 def test_declared_schema_matches_rows():
     assert SCHEMAS["daily_counts"].count(",") == 9
 
