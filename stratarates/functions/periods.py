@@ -58,10 +58,3 @@ def assign_period(date: Column | str, breaks: list, labels: list[str]) -> Column
         cond = (d >= F.lit(lo)) & (d < F.lit(hi))
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out
-
-
-def parse_dates(c: Column | str, formats: list[str]) -> Column:
-    """First of ``formats`` that parses the text as a date; NULL if none does.
-    Use one-letter fields (``d/M/yyyy``) to accept unpadded days and months."""
-    x = _col(c)
-    return F.coalesce(*[F.try_to_date(x, f) for f in formats])

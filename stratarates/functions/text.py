@@ -39,10 +39,3 @@ def parse_grouped_number(c: Column | str, mark: str = ".") -> Column:
 def leading_int(c: Column | str) -> Column:
     """Integer at the start of a label (``37 años`` -> 37, ``0231 Name`` -> 231)."""
     return F.regexp_extract(_col(c), r"^\s*(\d+)", 1).try_cast("int")
-
-
-def pad_code(c: Column | str, width: int = 2) -> Column:
-    """Integer code as text zero-padded to ``width`` digits; NULL stays NULL
-    (``format_string`` alone would print ``null``)."""
-    x = _col(c)
-    return F.when(x.isNotNull(), F.format_string(f"%0{width}d", x))

@@ -395,13 +395,16 @@ def measure_pair_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per region, the summaries behind a scatter matrix of the weekly
     standardized measures (per 100,000): for each pair of measures the
     pairwise-complete Pearson r and the number of weeks with both values, and
-    for each measure its quartiles and number of weeks.
+    for each measure its quartiles and number of weeks.  Rows of kind
+    ``categories`` count the weeks of each measure (``measure_1``) in each wave
+    (``measure_2``).
 
     One aggregate per region computes all of them; the quartiles are exact
     (linear interpolation) over a region's weeks, a group bounded by the
     calendar.
     """
-    mx = matrix(weekly_standardized(_panel(spark, source_dir)))
+    weekly = weekly_standardized(_panel(spark, source_dir))
+    mx = matrix(weekly)
     pairs = [(a, b) for i, a in enumerate(MEASURE_ORDER) for b in MEASURE_ORDER[i + 1:]]
     aggs = []
     stats = []
@@ -430,4 +433,9 @@ def measure_pair_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             for kind, m1, m2, stat, col in stats
         ]
     )
-    return per_region.select("region_code", F.inline(cells))
+    counts = _waves(weekly, WAVE_BREAKS).groupBy("region_code", "measure", "wave").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    categories = counts.select(
+        "region_code", F.lit("categories").alias("kind"), F.col("measure").alias("measure_1"), F.col("wave").alias("measure_2"),
+        F.lit("weeks").alias("stat"), "value",
+    )
+    return per_region.select("region_code", F.inline(cells)).unionByName(categories)

@@ -28,6 +28,11 @@ def test_scenario_ratios_equal_the_factor(spark, filled_dir):
 def test_pair_profile_matches_brute_force(spark, filled_dir):
     mx = reports.measure_matrix(spark, filled_dir).toPandas()
     prof = reports.measure_pair_profile(spark, filled_dir).toPandas()
+    waves = {(r.region_code, r.measure, r.wave): r.weeks for r in reports.period_totals(spark, filled_dir).collect()}
+    pairs = prof[prof.kind == "categories"]
+    found = zip(pairs.region_code, pairs.measure_1, pairs.measure_2, pairs.value)
+    assert {(region, measure, wave if isinstance(wave, str) else None): n for region, measure, wave, n in found} == waves
+    prof = prof[prof.kind != "categories"]
     for region, grp in mx.groupby("region_code"):
         both = grp[["cases", "deaths"]].dropna()
         got = prof[(prof.region_code == region) & (prof.measure_1 == "cases") & (prof.measure_2 == "deaths")]

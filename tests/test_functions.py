@@ -72,12 +72,3 @@ def test_labels(spark):
     assert got[0][0] == "De 0 a 4 años"
     assert got[1][1] == 231
     assert got[2][2] == "x"
-
-
-def test_pad_code_and_dates(spark):
-    from stratarates.functions.periods import parse_dates
-    from stratarates.functions.text import pad_code
-
-    df = spark.createDataFrame([(2, "9/05/2021"), (None, "2021-06-30"), (31, "junk")], "n INT, s STRING")
-    got = df.select(pad_code("n"), parse_dates("s", ["d/M/yyyy", "yyyy-MM-dd"])).collect()
-    assert [tuple(r) for r in got] == [("02", dt.date(2021, 5, 9)), (None, dt.date(2021, 6, 30)), ("31", None)]
