@@ -1,18 +1,18 @@
 """Document fingerprints that add up: a homomorphic hash of paragraphs.
 
-Every paragraph is hashed to a wide vector, and a document's fingerprint is
-the sum of its paragraphs' vectors, each lane modulo a power of two.  Equal
+Every paragraph is hashed to a wide vector of 32-bit lanes, and a document's
+fingerprint is the sum of its paragraphs' vectors, each lane modulo 2^32.  Equal
 texts have equal fingerprints whatever the order of their paragraphs, and a
 paragraph can be added or taken out by adding or subtracting its vector.
 
-A vector has two kinds of lanes.  ``DIGEST_LANES`` lanes of 32 bits hold hashes of
-the whole paragraph and decide equality.  64 lanes count, for each bit of a
-64-bit hash, in how many of the paragraph's clauses (the runs between
-punctuation marks) that bit is set.  Documents that share clauses have counts
-that lean the same way, so the cosine of the two leanings estimates the share
-of common clauses.
+A vector has two kinds of lanes.  ``DIGEST_LANES`` lanes hold hashes of the whole
+paragraph and decide equality.  ``COUNTERS`` lanes sketch its phrases, which are
+runs of up to three words between punctuation marks: a phrase's hash picks one
+counter and moves it up or down by one.  Documents that share phrases have counters that lean the
+same way, so the share of agreeing signs estimates the share of common phrases.  A
+phrase that is repeated many times moves its own counter only.
 
-All of it is DataFrame functions.
+All of it is DataFrame functions.  Only lanes that are not zero are kept.
 """
 
 from __future__ import annotations
@@ -22,63 +22,53 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 DIGEST_LANES = 8
-LANE_PAIR = 0x100000001  # bit k and bit k + 32 of a hash, as two counters in one number
-CLAUSE_BREAK = r"[\p{Punct}\p{S}]+\s*"
+COUNTERS = 1024
+# Up to three words of a phrase.  Text without spaces is cut after every 12 characters.
+PHRASE = r"((?:[^\s\p{P}\p{S}]{1,12}\s*){1,3})"
 _LOW = 0xFFFFFFFF
 
 
+def _lane(number: Column, value: Column) -> Column:
+    return F.struct(number.cast("int").alias("lane"), value.cast("long").alias("value"))
+
+
 def paragraph_vectors(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Sum the vectors of every text's paragraphs, per distinct value of keys.
 
-    Returns the keys and ``lanes``, an array of longs: the digest lanes, the
-    number of clauses, then 32 numbers with two clause counters each.  A null
-    text counts as empty; an empty text is one empty paragraph.
+    Returns the keys and ``lanes``, an ascending array of longs: the number of a
+    lane in the upper half of each and its value in the lower one.  A null text
+    counts as empty; an empty text is one empty paragraph.
     """
     paragraph = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
     lines = texts.select(*keys, paragraph.alias("_line"))
-    hashes = [F.xxhash64("_line", F.lit(seed)) for seed in range(DIGEST_LANES // 2)]
-    digests = [lane for h in hashes for lane in (h.bitwiseAND(_LOW), F.shiftrightunsigned(h, 32))]
-    clauses = lines.select(
-        *keys,
-        *(lane.alias(f"_d{i}") for i, lane in enumerate(digests)),
-        F.posexplode(F.split("_line", CLAUSE_BREAK)).alias("_at", "_clause"),
-    )
-    code = F.xxhash64(F.lower("_clause"))
-    rows = clauses.select(
-        *keys,
-        *(F.when(F.col("_at") == 0, F.col(f"_d{i}")).otherwise(0).alias(f"_d{i}") for i in range(DIGEST_LANES)),
-        F.when(F.col("_clause") != "", code).alias("_code"),
-    )
-    sums = [F.sum(f"_d{i}").bitwiseAND(_LOW) for i in range(DIGEST_LANES)]
-    counts = [F.sum(F.shiftrightunsigned("_code", k).bitwiseAND(LANE_PAIR)) for k in range(32)]
-    return rows.groupBy(*keys).agg(F.array(*sums, F.count("_code"), *(F.coalesce(c, F.lit(0)) for c in counts)).alias("lanes"))
+    hashes = [F.xxhash64(F.lit(seed), "_line") for seed in range(DIGEST_LANES // 2)]
+    halves = [half for h in hashes for half in (h.bitwiseAND(_LOW), F.shiftrightunsigned(h, 32))]
+    digest = F.array(*(_lane(F.lit(i), half) for i, half in enumerate(halves)))
+    phrases = F.transform(F.regexp_extract_all(F.lower("_line"), F.lit(PHRASE), F.lit(1)), lambda p: F.xxhash64(F.rtrim(p)))
+    moves = F.transform(phrases, lambda h: _lane(DIGEST_LANES + F.pmod(h, F.lit(COUNTERS)), F.shiftrightunsigned(h, 63) * 2 - 1))
+    sums = lines.select(*keys, F.inline(F.concat(digest, moves))).groupBy(*keys, "lane").agg(F.sum("value").bitwiseAND(_LOW).alias("value"))
+    packed = F.when((F.col("value") != 0) | (F.col("lane") == 0), F.shiftleft(F.col("lane").cast("long"), 32).bitwiseOR(F.col("value")))
+    return sums.groupBy(*keys).agg(F.array_sort(F.collect_list(packed)).alias("lanes"))
 
 
 def fingerprint_text(lanes: Column) -> Column:
-    """The lanes as a hexadecimal string, 16 digits each."""
+    """The lanes as a hexadecimal string: number and value in 8 digits each."""
     return F.array_join(F.transform(lanes, lambda lane: F.lpad(F.hex(lane), 16, "0")), "")
 
 
-def _leaning(lane: Column, n: Column) -> tuple[Column, Column]:
-    """Of both counters in a lane: clauses with the bit set minus those without."""
-    return lane.bitwiseAND(_LOW) * 2 - n, F.shiftrightunsigned(lane, 32) * 2 - n
+def _leanings(lanes: Column) -> Column:
+    """Of every counter twice its number, plus one where it is negative."""
+    counters = F.filter(lanes, lambda lane: lane >= DIGEST_LANES << 32)
+    return F.transform(counters, lambda lane: F.shiftright(lane, 31))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """From 0 (nothing in common) to 1 (equal fingerprints)."""
-    n = DIGEST_LANES
-
-    def dot(x: Column, y: Column) -> Column:
-        def product(p: Column, q: Column) -> Column:
-            (p_low, p_high), (q_low, q_high) = _leaning(p, x[n]), _leaning(q, y[n])
-            return p_low.cast("double") * q_low + p_high.cast("double") * q_high
-
-        pairs = F.zip_with(F.slice(x, n + 2, 32), F.slice(y, n + 2, 32), product)
-        return F.aggregate(pairs, F.lit(0.0), lambda total, each: total + each)
-
-    size = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
-    cosine = F.when(size > 0, dot(a, b) / size).otherwise(0.0)
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(cosine, F.lit(1.0))))
+    x, y = _leanings(a), _leanings(b)
+    opposite = F.transform(y, lambda lean: lean.bitwiseXOR(F.lit(1).cast("long")))
+    common = F.size(F.array_intersect(x, y)) - F.size(F.array_intersect(x, opposite))
+    share = F.try_divide(common.cast("double"), F.sqrt(F.size(x).cast("double") * F.size(y)))
+    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.coalesce(share, F.lit(0.0))))
 
 
 def _descending_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
@@ -133,7 +123,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         "_block", "_guest", "_row", "doc_id", "n_chars", "text", F.when(~F.col("_guest"), edited).alias("_edited")
     ).select(
         "_block", "_guest", "_row", "doc_id", "n_chars",
-        F.sha2(F.coalesce("_edited", F.lit("")), 256).alias("edited_sha256"),
+        F.unhex(F.sha2(F.coalesce("_edited", F.lit("")), 256)).alias("edited_sha256"),
         F.posexplode(F.array("text", "_edited")).alias("_kind", "text"),
     )
     keys = ["_block", "_row", "_kind", "_guest", "doc_id", "n_chars", "edited_sha256"]
@@ -145,7 +135,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     return compared.select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
+        F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
         fingerprint_text(F.col("lanes")).alias("fingerprint"),
         fingerprint_text(F.col("_edited")).alias("edited_fingerprint"),
         likeness(F.col("lanes"), F.col("_edited")).alias("near_edited"),

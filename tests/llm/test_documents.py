@@ -37,10 +37,30 @@ def test_jump_shards_are_even():
 def test_fingerprints_ignore_paragraph_order_and_add_up(spark):
     texts = [("ab", "One two, three.\nFour five"), ("ba", "Four five\nOne two, three."), ("a", "One two, three."), ("b", "Four five"), ("c", "One two, three!\nFour five")]
     rows = fingerprints.paragraph_vectors(spark.createDataFrame(texts, "id string, text string"), ["id"]).collect()
-    lanes = {r.id: np.array(r.lanes) for r in rows}
-    total = lanes["a"] + lanes["b"]
-    total[: fingerprints.DIGEST_LANES] %= 2**32
-    assert (lanes["ab"] == lanes["ba"]).all() and (lanes["ab"] == total).all() and (lanes["ab"] != lanes["c"]).any()
+    lanes = {r.id: {lane >> 32: lane & 0xFFFFFFFF for lane in r.lanes} for r in rows}
+    total = {k: (lanes["a"].get(k, 0) + lanes["b"].get(k, 0)) % 2**32 for k in lanes["a"] | lanes["b"]}
+    assert lanes["ab"] == lanes["ba"] == {k: v for k, v in total.items() if v} and lanes["ab"] != lanes["c"]
+
+
+def test_likeness_follows_the_share_of_common_phrases(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(4000)]
+    cases = []
+    for n in (9, 60, 600, 6000):
+        for gap in (" ", ", ", "\n"):
+            own, other = (gap.join(" ".join(rng.choices(words, k=6)) for _ in range(n // 6 + 1)) for _ in "ab")
+            cut = len(own) // 3
+            cases.append((own, own[: len(own) - cut] + other[:cut], other))
+    own = ", ".join(" ".join(rng.choices(words, k=4)) for _ in range(200))
+    cases.append((own, own[: len(own) * 2 // 3] + "the same clause. " * 150, " ".join(rng.choices(words, k=900))))
+    wide = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)) for _ in "ab"]  # no spaces at all
+    cases.append((wide[0], wide[0][:200] + wide[1][:100], wide[1]))
+    rows = [(i, k, t) for i, texts in enumerate(cases) for k, t in enumerate(texts)]
+    sums = fingerprints.paragraph_vectors(spark.createDataFrame(rows, "i int, k int, text string"), ["i", "k"])
+    side = [F.max(F.when(F.col("k") == k, F.col("lanes"))).alias(f"v{k}") for k in range(3)]
+    pairs = sums.groupBy("i").agg(*side).select("i", *(fingerprints.likeness(F.col("v0"), F.col(f"v{k}")) for k in range(3)))
+    for i, same, edited, unrelated in pairs.collect():
+        assert same == 1 and unrelated < 0.25 and 0.4 < edited < 0.95, (i, edited, unrelated)
 
 
 def test_edited_texts_follow_the_descending_order(odd_docs):
