@@ -29,12 +29,15 @@ def test_failed_write_is_rebuilt_in_a_new_folder(spark, tmp_path):
 
 def test_changed_source_starts_afresh(spark, tmp_path):
     source = str(tmp_path / "rows")
-    spark.range(10).write.parquet(f"{source}/daily.parquet")
+    spark.range(10).write.parquet(f"{source}/daily_counts.parquet")
 
     def rows():
         ws = Workspace.of(spark, source)
-        return ws.table("all", lambda: spark.read.parquet(f"{source}/daily.parquet")).count()
+        return ws.table("all", lambda: spark.read.parquet(f"{source}/daily_counts.parquet")).count()
 
     assert rows() == 10 and Workspace.of(spark, source) is Workspace.of(spark, source)
-    spark.range(5).write.mode("append").parquet(f"{source}/daily.parquet")
+    spark.range(5).write.mode("append").parquet(f"{source}/daily_counts.parquet")
     assert rows() == 15
+    kept = Workspace.of(spark, source)
+    spark.range(5).write.parquet(f"{source}/other.parquet")  # no source of these jobs
+    assert Workspace.of(spark, source) is kept
