@@ -54,6 +54,19 @@ def test_automaton_and_tables_give_the_librarys_ids(byte_level, word_level):
         assert encode(text) == _ids(words, text).tobytes(), text
 
 
+def test_transitions_are_kept_and_a_full_table_starts_anew(byte_level):
+    automaton, small = TokenAutomaton(byte_level), TokenAutomaton(byte_level, most_states=10)
+    texts = _texts()
+    want = [automaton.encode(text) for text in texts]
+    known = dict(automaton._next)
+    assert [automaton.encode(text) for text in texts] == want and automaton._next == known
+    for text, ids in zip(texts, want):
+        assert small.encode(text) == ids, text
+        assert len(small._members) <= 10
+    long_word = "ab" * 50_000
+    assert small.encode(long_word) == Tokenizer.from_str(byte_level).encode(long_word, add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     rows = [(i, t) for i, t in enumerate(ODD)] + [(3, "a b"), (3, "a b"), (None, "no id"), (40, None), (50, "word " * 9000)]
