@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratarates.llm.components import components
+from stratarates.llm.spread import join_spread
 from stratarates.llm.tables import stored
 from stratarates.llm.words import mix, shingles, small_batches
 
@@ -98,7 +99,10 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets of shingles are similar enough."""
+    """The stored pairs (a, b) whose sets of shingles are similar enough.
+
+    One text may be ``a`` in most of the pairs, never ``b``.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in small_batches(batches):
@@ -109,7 +113,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    partners = stored(pairs.groupBy("a").agg(F.count("*").alias("n")))
+    return join_spread(pairs, a, "a", "b", partners).join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
 def _links_across(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -178,19 +183,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     profiles = members.select("doc", "n_shingles", "sketch")
     placed = members.select("doc", F.explode("bands").alias("band"))
     pivots = placed.groupBy("band").agg(F.min("doc").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    met = stored(placed.join(pivots.select("band", "pivot"), "band").join(profiles, "doc"))
-    x, y, pivot = met.alias("x"), met.alias("y"), profiles.alias("y")
+    pivot = profiles.select(F.col("doc").alias("pivot"), F.struct("n_shingles", "sketch").alias("at_pivot"))
+    pivots = stored(pivots.join(pivot, "pivot"))
+    met = join_spread(placed, pivots.drop("n"), "band", "doc", pivots.select("band", "n"))
+    met = stored(met.join(profiles, "doc"))
+    x, y = met.alias("x"), met.alias("y")
     partner = (F.col("x.band") == F.col("y.band")) & (F.col("x.doc") != F.col("y.doc")) & _may_link("x", "y", percent)
     needed = stored(x.join(y, partner, "left_semi").select(F.col("doc").alias("doc_id")).distinct())
     texts = stored(rows.join(needed, "doc_id", "left_semi"))
 
-    pairs = x.where("pivot != doc").join(pivot, F.col("x.pivot") == F.col("y.doc")).where(_may_link("x", "y", percent))
-    tried = stored(pairs.select(F.col("x.pivot").alias("a"), F.col("x.doc").alias("b")).distinct())
+    pairs = x.where(F.col("pivot") != F.col("doc")).where(_may_link("x", "at_pivot", percent))
+    tried = stored(pairs.select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct())
     links = stored(_verified(tried, texts, percent))
     found = components(links)
 
     # Members whom their pivot did not bring together: compare across components.
-    owned = met.join(found, F.col("doc") == F.col("node"), "left").select(*met.columns, F.coalesce("component", "doc").alias("own"))
+    owned = met.join(found, F.col("doc") == F.col("node"), "left")
+    owned = owned.select("band", "doc", "n_shingles", "sketch", F.coalesce("component", "doc").alias("own"))
     split = owned.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("band")
     apart = stored(owned.join(split, "band"))
     x, y = apart.alias("x"), apart.alias("y")

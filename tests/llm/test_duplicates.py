@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stratarates.llm import near_text, near_vectors, passages
 from stratarates.llm.components import components
+from stratarates.llm.spread import join_spread
 
 
 def _reachable(nodes, links):
@@ -36,6 +38,25 @@ def test_components_of_chains_and_stars(spark):
     assert got == {n: c for n, c in want.items() if n != c}
 
 
+def test_a_common_key_is_joined_by_many_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(6000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 6000, 2).selectExpr("id AS key", "id * 7 AS value")
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = join_spread(rows, table, "key", "id", counts).withColumn("task", F.spark_partition_id()).toPandas()
+        none = join_spread(rows.limit(0), table, "key", "id", counts.limit(0)).count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = rows.join(table, "key").select("id", "key", "value").toPandas()
+    assert sorted(joined[["id", "key", "value"]].itertuples(index=False)) == sorted(want.itertuples(index=False))
+    assert joined["task"].value_counts().max() < 2 * len(want) / joined["task"].nunique() and none == 0
+
+
 @pytest.mark.parametrize("block", [near_text.BLOCK, 3])
 def test_near_duplicates_match_all_pairs(spark, vocabulary, monkeypatch, block):
     monkeypatch.setattr(near_text, "BLOCK", block)  # small blocks cut every bucket
