@@ -7,7 +7,7 @@ from stratarates.plans.deaths import excess_p_scores
 from stratarates.plans.ingest import current_table, daily_counts_as_of
 from stratarates.plans.panel import panel_table
 from stratarates.plans.reports import standardized_rate
-from stratarates.plans.surveillance import redistribution_cascade, weekly_counts, weekly_table
+from stratarates.plans.surveillance import published_weekly_counts, redistribution_cascade, weekly_counts, weekly_table
 from stratarates.plans.workspace import Workspace
 from stratarates.sources.tables import read_source
 
@@ -59,6 +59,19 @@ def test_weekly_rollup_combines_before_its_shuffle(spark, small_dir):
     assert "partial_sum" in lines[exchanges[0] + 1], lines
 
 
+def test_weekly_counts_of_published_rows_shuffle_them_twice(spark, small_dir):
+    """Once to combine copies, once to choose the latest version and add up."""
+    valid, _ = split_valid(read_source(spark, small_dir, "daily_counts"))
+    plan = _plan(published_weekly_counts(valid))
+    assert plan.count("Exchange ") == 2, plan
+
+
+def test_panel_does_not_store_the_current_rows(spark, small_dir):
+    ws = Workspace(spark, small_dir)
+    panel_table(ws)
+    assert "key_versions" not in ws._tables
+
+
 def test_as_of_cutoff_reaches_the_scan(spark, small_dir):
     plan = _plan(daily_counts_as_of(spark, small_dir))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)

@@ -5,7 +5,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stratarates.operators.versions import current_rows, split_valid
+from stratarates.operators.versions import collapse_strata, current_rows, dealt_by_week, split_valid, with_stratum
+from stratarates.plans.surveillance import latest_weekly_counts, published_weekly_counts, weekly_counts
 from stratarates.sources.tables import SCHEMAS
 
 D = dt.date(2020, 3, 2)
@@ -52,6 +53,14 @@ def test_latest_version_with_ties(spark):
     assert cur[(3, "AA")].num_cases is None
 
 
+def test_weekly_counts_straight_from_versions(spark):
+    valid, _ = split_valid(_daily(spark))
+    sums = {tuple(r) for r in weekly_counts(current_rows(valid)).collect()}
+    dealt = latest_weekly_counts(collapse_strata(dealt_by_week(with_stratum(valid)), "week_start"))
+    for weekly in (published_weekly_counts(valid), dealt):
+        assert {tuple(r) for r in weekly.collect()} == sums
+
+
 def test_declared_schema_matches_rows():
     assert SCHEMAS["daily_counts"].count(",") == 9
 
