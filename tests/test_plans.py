@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from stratarates.operators.versions import key_versions, split_valid
 from stratarates.plans.deaths import excess_p_scores
-from stratarates.plans.ingest import current_table, daily_counts_as_of
+from stratarates.plans.ingest import current_table, daily_counts_as_of, data_freshness
 from stratarates.plans.panel import panel_table
 from stratarates.plans.reports import standardized_rate
 from stratarates.plans.surveillance import published_weekly_counts, redistribution_cascade, weekly_counts, weekly_table
@@ -66,6 +66,13 @@ def test_weekly_counts_of_published_rows_shuffle_them_twice(spark, small_dir):
     assert plan.count("Exchange ") == 2, plan
 
 
+def test_freshness_does_not_store_the_current_rows(spark, small_dir, monkeypatch):
+    ws = Workspace(spark, small_dir)
+    monkeypatch.setattr(Workspace, "of", lambda *_: ws)
+    data_freshness(spark, small_dir)
+    assert list(ws._tables) == ["area_freshness"]
+
+
 def test_panel_does_not_store_the_current_rows(spark, small_dir):
     ws = Workspace(spark, small_dir)
     panel_table(ws)
