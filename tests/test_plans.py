@@ -73,6 +73,16 @@ def test_freshness_does_not_store_the_current_rows(spark, small_dir, monkeypatch
     assert list(ws._tables) == ["area_freshness"]
 
 
+def test_freshness_shuffles_a_units_day_as_one_row(spark, small_dir, monkeypatch):
+    built = {}
+    ws = Workspace(spark, small_dir)
+    monkeypatch.setattr(Workspace, "of", lambda *_: ws)
+    monkeypatch.setattr(ws, "table", lambda name, build: built.setdefault(name, build()))
+    data_freshness(spark, small_dir)
+    exchanges = [line for line in _plan(built["area_freshness"]).splitlines() if "Exchange " in line]
+    assert exchanges and not any("stratum" in line for line in exchanges), exchanges
+
+
 def test_panel_does_not_store_the_current_rows(spark, small_dir):
     ws = Workspace(spark, small_dir)
     panel_table(ws)
