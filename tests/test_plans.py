@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from stratarates.operators.versions import key_versions, split_valid
+from stratarates.plans import surveillance
 from stratarates.plans.deaths import excess_p_scores
 from stratarates.plans.ingest import current_table, daily_counts_as_of, data_freshness
 from stratarates.plans.panel import panel_table
@@ -66,6 +67,14 @@ def test_weekly_counts_of_published_rows_shuffle_them_twice(spark, small_dir):
     assert plan.count("Exchange ") == 2, plan
 
 
+def test_weekly_counts_combine_copies_first_only_in_floods(spark, small_dir, monkeypatch):
+    """All other rows are shuffled once, straight to the task that adds up their week."""
+    combined, collapse = [], surveillance.collapse_strata
+    monkeypatch.setattr(surveillance, "collapse_strata", lambda rows, *also: combined.append(rows) or collapse(rows, *also))
+    weekly_table(Workspace(spark, small_dir))
+    assert combined[0].isEmpty() and not combined[-1].isEmpty()
+
+
 def test_freshness_does_not_store_the_current_rows(spark, small_dir, monkeypatch):
     ws = Workspace(spark, small_dir)
     monkeypatch.setattr(Workspace, "of", lambda *_: ws)

@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stratarates.operators.versions import collapse_strata, current_rows, dealt_by_week, split_valid, with_stratum
-from stratarates.plans.surveillance import latest_weekly_counts, published_weekly_counts, weekly_counts
+from stratarates.plans.surveillance import flooded_groups, latest_weekly_counts, published_weekly_counts, weekly_counts
 from stratarates.sources.tables import SCHEMAS
 
 D = dt.date(2020, 3, 2)
@@ -61,6 +61,17 @@ def test_weekly_counts_straight_from_versions(spark):
         assert {tuple(r) for r in weekly.collect()} == sums
 
 
+def test_weekly_counts_are_the_same_beside_floods(spark):
+    # Made-up rows for the test: one key sent again and again, then revised.
+    flood = [(7, "HQ", "M", "30-39", D, 2, 1, 0, 0, ts(3))] * 40 + [(7, "HQ", "M", "30-39", D, 5, None, 0, 0, ts(8))] * 20
+    valid, _ = split_valid(_daily(spark, ROWS + flood + [(8, "HQ", "M", "30-39", D, 1, 1, 1, 1, ts(4))]).repartition(4))
+    sums = sorted(map(tuple, weekly_counts(current_rows(valid)).collect()), key=str)
+    for most, groups in ((50, 1), (0, 4), (1000, 0)):
+        flooded = flooded_groups(valid, most)
+        assert flooded.count() == groups
+        assert sorted(map(tuple, published_weekly_counts(valid, flooded).collect()), key=str) == sums
+
+
 def test_declared_schema_matches_rows():
     assert SCHEMAS["daily_counts"].count(",") == 9
 
