@@ -75,6 +75,13 @@ def test_weekly_counts_combine_copies_first_only_in_floods(spark, small_dir, mon
     assert combined[0].isEmpty() and not combined[-1].isEmpty()
 
 
+def test_cascade_shuffles_all_measures_of_a_row_together(spark, small_dir):
+    lines = _plan(redistribution_cascade(weekly_table(Workspace.of(spark, small_dir)), steps=2)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange " in line]
+    assert len(exchanges) == 1, lines
+    assert any("Generate inline" in line for line in lines[: exchanges[0]]), lines
+
+
 def test_freshness_does_not_store_the_current_rows(spark, small_dir, monkeypatch):
     ws = Workspace(spark, small_dir)
     monkeypatch.setattr(Workspace, "of", lambda *_: ws)
