@@ -68,7 +68,7 @@ PIECES = (
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096, keep_ids: bool = True
+    docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096, keep_ids: bool = True, table_size: int = TABLE_SIZE
 ) -> DataFrame:
     """Pack whole texts into sequences of at most ``capacity`` tokens.
 
@@ -79,10 +79,13 @@ def pack_documents(
     what they read, so nothing is shuffled; the upper bits of ``sequence_id``
     are the task's number.  A null text counts as empty and is just the end.
     Rows that repeat a doc_id are documents of their own.
+
+    A worker keeps the ids of up to twice ``table_size`` words.  A larger table encodes
+    fewer words anew and takes about 200 bytes more a word.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = worker_encoder(tokenizer_json, drop_space=True, size=TABLE_SIZE), end_id.to_bytes(4, "little")
+        encode, end = worker_encoder(tokenizer_json, drop_space=True, size=table_size), end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 40
         names = [column.split()[0] for column in PIECES.split(", ")]
         out, waiting = [], []

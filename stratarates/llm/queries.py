@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratarates.llm import codec, direct_codes, filter_audit, fingerprints, language, near_text, near_vectors, neighbours, packing, passages, quality, resampling, sharding
 from stratarates.llm.tables import source
-from stratarates.llm.tokens import tokenizer_text
+from stratarates.llm.tokens import TABLE_SIZE, tokenizer_text
 from stratarates.plans.workspace import shared_folder
 
 N_SHARDS = 24
@@ -58,7 +58,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     docs = source(spark, source_dir, "documents")
-    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), END_ID, keep_ids=False).drop("ids")
+    packed = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), END_ID, keep_ids=False, table_size=TABLE_SIZE)
+    return packed.drop("ids")
 
 
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:

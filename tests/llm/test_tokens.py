@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import zlib
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stratarates.llm import codec, direct_codes, packing
+from stratarates.llm import codec, direct_codes, packing, queries, tokens
 from stratarates.llm.automaton import TokenAutomaton
 from stratarates.llm.tokens import TextEncoder, library_encode, tokenizer_text
 
@@ -131,3 +132,13 @@ def test_packing_places_every_token_once(odd_docs, word_level):
     for _, own in pieces.groupby("sequence_id"):
         own = own.sort_values("offset")
         assert own["length"].sum() <= 64 and own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]]
+
+
+def test_packed_sequences_keep_as_many_words_as_other_encoders(monkeypatch):
+    """Fewer would be encoded again and again on a large vocabulary."""
+    seen = []
+    monkeypatch.setattr(queries, "source", lambda *_: None)
+    monkeypatch.setattr(queries, "tokenizer", lambda name: name)
+    monkeypatch.setattr(packing, "pack_documents", lambda *_, table_size=packing.TABLE_SIZE, **__: seen.append(table_size) or MagicMock())
+    queries.packed_sequences(None, "")
+    assert seen == [tokens.TABLE_SIZE]
