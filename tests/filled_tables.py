@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import duckdb
 
+FILLED_COUNTS = (
+    "SELECT * REPLACE (coalesce(num_cases, 0) AS num_cases, coalesce(num_hosp, 0) AS num_hosp, "
+    "coalesce(num_icu, 0) AS num_icu, coalesce(num_deaths, 0) AS num_deaths) FROM src"
+)
 COPIES = {
-    "daily_counts": (
-        "SELECT * REPLACE (coalesce(num_cases, 0) AS num_cases, coalesce(num_hosp, 0) AS num_hosp, "
-        "coalesce(num_icu, 0) AS num_icu, coalesce(num_deaths, 0) AS num_deaths) FROM src"
-    ),
+    "daily_counts": FILLED_COUNTS,
+    "daily_export": FILLED_COUNTS,
     "deaths_observed_raw": "SELECT * REPLACE (CASE WHEN total = '' THEN '0' ELSE total END AS total) FROM src",
     "deaths_history": "SELECT * REPLACE (coalesce(deaths, 0) AS deaths) FROM src",
     "population_raw": "SELECT * FROM src",
