@@ -5,8 +5,16 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stratarates.operators import versions
 from stratarates.operators.versions import collapse_strata, current_rows, dealt_by_week, split_valid, with_stratum
-from stratarates.plans.surveillance import flooded_groups, latest_weekly_counts, published_weekly_counts, weekly_counts
+from stratarates.plans import surveillance
+from stratarates.plans.surveillance import (
+    flooded_groups,
+    latest_weekly_counts,
+    published_weekly_counts,
+    redistribution_cascade,
+    weekly_counts,
+)
 from stratarates.sources.tables import SCHEMAS
 
 D = dt.date(2020, 3, 2)
@@ -72,6 +80,18 @@ def test_weekly_counts_are_the_same_beside_floods(spark):
         assert sorted(map(tuple, published_weekly_counts(valid, flooded).collect()), key=str) == sums
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A task's memory doesn't grow with the table, whatever the session's number of partitions."""
+    rows = [(1, f"A{i}", "M", "30-39", D, i, 1, 0, 0, ts(3)) for i in range(30)]
+    valid, _ = split_valid(_daily(spark, rows))
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(surveillance, "WEEKLY_ROWS_PER_TASK", 1)
+    weekly = published_weekly_counts(valid, flooded_groups(valid), len(rows))
+    assert weekly.rdd.getNumPartitions() == 15
+    assert sorted(map(tuple, weekly.collect())) == sorted(map(tuple, weekly_counts(current_rows(valid)).collect()))
+    assert redistribution_cascade(weekly, steps=2).rdd.getNumPartitions() == 30
+
+
 def test_declared_schema_matches_rows():
     assert SCHEMAS["daily_counts"].count(",") == 9
 
